@@ -75,8 +75,13 @@ def _cumulative_negatives(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """n0, n1 and the exact AUC per key group; ties count one half, null with one class."""
+    return auc_from_counts(score_counts(df, keys, label, score), keys)
+
+
+def auc_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact AUC from per-(keys, score) class counts ``n0`` and ``n1``."""
     keys = list(keys)
-    cum = _cumulative_negatives(score_counts(df, keys, label, score), keys)
+    cum = _cumulative_negatives(counts, keys)
     # 2 * (pairs won + half the ties) for this score, as an exact integer.
     twice = F.col("n1").cast(DEC) * (2 * F.col("cum0") - F.col("n0")).cast(DEC)
     agg = cum.groupBy(*keys).agg(
@@ -177,6 +182,18 @@ def approx_roc_auc(
     return agg.select(*keys, "n0", "n1", auc.alias("roc_auc"))
 
 
+def confusion_from_counts(counts: DataFrame, keys: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """n, tn, fp, fn, tp from per-(keys, score) class counts."""
+    pos = predicted_class(F.col("score"), threshold) == 1
+    return counts.groupBy(*keys).agg(
+        (F.sum("n0") + F.sum("n1")).alias("n"),
+        F.sum(F.when(~pos, F.col("n0")).otherwise(0)).alias("tn"),
+        F.sum(F.when(pos, F.col("n0")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pos, F.col("n1")).otherwise(0)).alias("fn"),
+        F.sum(F.when(pos, F.col("n1")).otherwise(0)).alias("tp"),
+    )
+
+
 _REPORT_KEYS = ("0", "1", "macro avg", "weighted avg")
 
 

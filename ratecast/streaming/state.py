@@ -1,0 +1,50 @@
+"""Versioned state tables for micro-batch jobs.
+
+Batch ``e`` reads the newest complete version older than ``e`` and writes
+version ``e`` in full.  Running a batch twice (after a crash between writing
+and the checkpoint commit) rewrites the same version from the same inputs,
+so results are neither lost nor counted twice.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratecast.session import list_subdirs, path_exists
+
+_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _path(self, epoch: int) -> str:
+        return os.path.join(self.root, f"{_PREFIX}{epoch:012d}")
+
+    def complete_versions(self) -> list[int]:
+        out = []
+        for name in list_subdirs(self.spark, self.root):
+            if name.startswith(_PREFIX) and path_exists(
+                self.spark, os.path.join(self.root, name, "_SUCCESS")
+            ):
+                out.append(int(name[len(_PREFIX):]))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> int | None:
+        versions = [v for v in self.complete_versions() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def read(self, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(epoch))
+
+    def read_latest(self, before: int | None = None) -> DataFrame | None:
+        v = self.latest(before)
+        return None if v is None else self.read(v)
+
+    def write(self, df: DataFrame, epoch: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self._path(epoch))
+        return self.read(epoch)
