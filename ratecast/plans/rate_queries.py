@@ -172,3 +172,17 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of each rate per feed, rank error within 1% of the count."""
     return approx_quantiles(pp.processed_rows(spark, data_dir), ["feed_id"], pp.RATES, 10_000)
+
+
+def write_series_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the processed series as delimited text and return what reads back."""
+    from ratecast.sources.series_io import read_series, write_series
+
+    path = path or fresh_dir(spark, "series")
+    write_series(pp.processed_rows(spark, data_dir), path)
+    return read_series(spark, path)
+
+
+def read_series_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Read back a processed series that was written as delimited text."""
+    return write_series_query(spark, data_dir, path)
