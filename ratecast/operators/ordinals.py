@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 DEFAULT_BUCKET_WIDTH = 1 << 18
 DEFAULT_BUCKET_ROWS = 1 << 18
+# Buckets per second-level group when the bucket offsets are themselves summed
+# in buckets; two levels bound every window whatever the number of buckets.
+OFFSET_FANOUT = 1 << 12
 
 
 def integer_bucket(order: Column, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
@@ -74,6 +77,7 @@ def running_totals(
     bucket: str = BUCKET,
     inclusive: bool = True,
     totals: DataFrame | None = None,
+    levels: int = 2,
 ) -> DataFrame:
     """Add, per measure, its running sum within ``keys`` in ``order``.
 
@@ -84,6 +88,11 @@ def running_totals(
     ``totals`` may supply the per-bucket sums (keys, bucket and one column per
     measure) from a cheaper, narrower plan; otherwise they are summed from
     ``df`` itself, which reads ``df`` twice.
+
+    The per-bucket offsets are a running sum over the bucket table; with
+    ``levels`` above 1 that sum is computed the same way, in groups of
+    ``OFFSET_FANOUT`` buckets, so a key with very many buckets still never
+    lands in one task.
     """
     keys = list(keys)
     mcols = {name: f"_m_{name}" for name in measures}
@@ -94,12 +103,21 @@ def running_totals(
         )
     else:
         totals = totals.select(*keys, bucket, *[F.col(n).alias(mcols[n]) for n in measures])
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        bucket,
-        *[F.coalesce(F.sum(mcols[n]).over(before), F.lit(0)).alias(f"_o_{n}") for n in measures],
-    )
+    if levels > 1:
+        upper = f"{bucket}_up"
+        staged = totals.withColumn(upper, F.floor(F.col(bucket) / F.lit(OFFSET_FANOUT)).cast("long"))
+        summed = running_totals(
+            staged, keys, [F.col(bucket)], {f"_o_{n}": F.col(mcols[n]) for n in measures},
+            bucket=upper, inclusive=False, levels=levels - 1,
+        )
+        offsets = summed.select(*keys, bucket, *[F.col(f"_o_{n}") for n in measures])
+    else:
+        before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *keys,
+            bucket,
+            *[F.coalesce(F.sum(mcols[n]).over(before), F.lit(0)).alias(f"_o_{n}") for n in measures],
+        )
     joined = tagged.join(offsets, on=[*keys, bucket], how="inner")
     end = Window.currentRow if inclusive else -1
     within = (
