@@ -29,6 +29,28 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | strip_ws(c).isin(*MISSING_TOKENS)
 
 
+def rate_text(c: Column) -> Column:
+    """Rate text with every comma made a point and white space trimmed."""
+    return strip_ws(F.translate(c, ",", "."))
+
+
+def parse_rate_text(t: Column) -> Column:
+    """The value of text already passed through ``rate_text``, or null."""
+    return (
+        F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+        .when(
+            t.rlike(INFINITY_PATTERN),
+            F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
+        )
+        .otherwise(F.lit(None).cast("double"))
+    )
+
+
+def missing_trimmed(raw: Column, trimmed: Column) -> Column:
+    """``is_missing`` for a cell whose trimmed text is already computed."""
+    return raw.isNull() | trimmed.isin(*MISSING_TOKENS)
+
+
 def parse_rate(c: Column) -> Column:
     """Parse rate text that may use a decimal comma into a double.
 

@@ -28,6 +28,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecast.session import shared_root
+
 BUCKET = "_bucket"
 DEFAULT_BUCKET_WIDTH = 1 << 18
 DEFAULT_BUCKET_ROWS = 1 << 18
@@ -55,6 +57,10 @@ def quantile_bucket(
     n_buckets = max(1, math.ceil(n / target_rows))
     if n_buckets == 1:
         return df.withColumn(out, F.lit(0.0))
+    # The split points and the bucketing read the same rows: checkpoint them
+    # to the shared folder once instead of recomputing the input twice more.
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     points = df.approxQuantile(col, probs, 1.0 / (4 * n_buckets))
     inner = sorted({p for p in points if p is not None and not math.isnan(p) and not math.isinf(p)})

@@ -90,9 +90,19 @@ def trim_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("feed_id", "n_clean", F.coalesce("n_features", F.lit(0)).alias("n_features"))
 
 
+def staged_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once to the shared folder and read back.
+
+    Ranking and splitting read the feature rows several times (bucket totals,
+    feed sizes, the rows themselves); reading a written stage table avoids
+    recomputing the cleaning and windows for each pass and cuts the lineage.
+    """
+    return build_feature_table(spark, data_dir, fresh_dir(spark, "feature-stage"))
+
+
 def ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their rank by pos and the size of their feed."""
-    return ranked(feature_table(spark, data_dir))
+    return ranked(staged_feature_table(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

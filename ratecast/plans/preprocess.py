@@ -24,7 +24,7 @@ from ratecast.functions.calendar import (
     synthetic_date,
     weekday_from_pos,
 )
-from ratecast.functions.cells import is_bad_rate, is_missing, parse_rate
+from ratecast.functions.cells import missing_trimmed, parse_rate_text, rate_text, strip_ws
 from ratecast.operators.ordinals import (
     BUCKET,
     DEFAULT_BUCKET_WIDTH,
@@ -72,11 +72,6 @@ def current_versions(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> Data
     )
 
 
-def _missing_flag(name: str) -> Column:
-    c = F.col(name)
-    return c.isNull() if name == "obs_ts" else is_missing(c)
-
-
 def _listed(flags: dict[str, Column]) -> Column:
     """Names whose flag is true, in the given order."""
     return F.array_compact(
@@ -84,19 +79,37 @@ def _listed(flags: dict[str, Column]) -> Column:
     )
 
 
-def _flags() -> tuple[dict[str, Column], dict[str, Column]]:
-    missing = {c: _missing_flag(c) for c in CHECKED}
-    bad = {c: is_bad_rate(F.col(c)) for c in RAW_RATES}
-    return missing, bad
+_TEXT_COLS = ("usd_rub", "eur_rub", "gbp_rub", "comment")
 
 
-def kept_flag() -> Column:
-    """True when a raw line is complete and its three rates parse."""
-    missing, bad = _flags()
-    cond = F.lit(True)
-    for flag in [*missing.values(), *bad.values()]:
-        cond = cond & ~flag
-    return cond
+def _staged_flags(df: DataFrame) -> DataFrame:
+    """Trimmed cells, parsed rates and per-column flags, one projection per stage.
+
+    Each stage is referenced more than once by the next, so the optimizer
+    keeps the stages apart and every regular expression runs once per cell.
+    """
+    trimmed = df.withColumns(
+        {
+            **{f"_s_{c}": strip_ws(F.col(c)) for c in _TEXT_COLS},
+            **{f"_t_{c}": rate_text(F.col(c)) for c in RAW_RATES},
+        }
+    )
+    parsed = trimmed.withColumns(
+        {p: parse_rate_text(F.col(f"_t_{c}")) for c, p in zip(RAW_RATES, PARSED)}
+    )
+    missing = {"obs_ts": F.col("obs_ts").isNull()}
+    missing.update({c: missing_trimmed(F.col(c), F.col(f"_s_{c}")) for c in _TEXT_COLS})
+    flagged = parsed.withColumns({f"_m_{c}": m for c, m in missing.items()})
+    bad = {
+        c: ~F.col(f"_m_{c}") & F.col(p).isNull() for c, p in zip(RAW_RATES, PARSED)
+    }
+    return flagged.withColumns(
+        {
+            "missing_cols": _listed({c: F.col(f"_m_{c}") for c in CHECKED}),
+            "bad_cols": _listed(bad),
+        }
+    ).drop(*[f"_s_{c}" for c in _TEXT_COLS], *[f"_t_{c}" for c in RAW_RATES],
+           *[f"_m_{c}" for c in CHECKED])
 
 
 def classify(current: DataFrame) -> DataFrame:
@@ -105,14 +118,7 @@ def classify(current: DataFrame) -> DataFrame:
     Adds the parsed rates ``PARSED`` (doubles or null), ``missing_cols`` and
     ``bad_cols`` (offending columns, in the reporting order) and ``kept``.
     """
-    missing, bad = _flags()
-    out = current.withColumns(
-        {
-            **{cooked: parse_rate(F.col(raw)) for raw, cooked in zip(RAW_RATES, PARSED)},
-            "missing_cols": _listed(missing),
-            "bad_cols": _listed(bad),
-        }
-    )
+    out = _staged_flags(current)
     return out.withColumn(
         "kept", (F.size("missing_cols") == 0) & (F.size("bad_cols") == 0)
     )
@@ -124,10 +130,9 @@ def bucket_totals(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFra
     Reads only the columns the flags need and keeps one boolean per line
     version, so its shuffles are narrow and combine map-side.
     """
-    versions = rows.select(
-        "feed_id", "seq", "sent_at", integer_bucket(F.col("seq"), width).alias(BUCKET),
-        kept_flag().alias("kept"),
-    )
+    versions = classify(
+        rows.select("feed_id", "seq", "sent_at", *CHECKED)
+    ).select("feed_id", "seq", "sent_at", integer_bucket(F.col("seq"), width).alias(BUCKET), "kept")
     current = versions.groupBy("feed_id", BUCKET, "seq").agg(
         F.max_by("kept", "sent_at").alias("kept")
     )

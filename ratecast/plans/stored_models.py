@@ -155,7 +155,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratecast.plans.feature_queries import FEATURE_COLUMNS
 
     rows = model_rows(spark, data_dir)
-    base = _pooled_finite(spark, data_dir)
+    stage = fresh_dir(spark, "compare")
+    _pooled_finite(spark, data_dir).select(
+        "split", "test_fold", *FEATURE_COLUMNS
+    ).write.mode("overwrite").parquet(stage)
+    base = spark.read.parquet(stage)
     usable = [r for r in rows if all(f in FEATURE_COLUMNS for f in r.features)]
     sizes = base.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("train_size"),

@@ -19,8 +19,22 @@ TABLES = ("rate_rows", "rate_files", "rate_requests", "scoring_models", "predict
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``name`` from ``data_dir``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one Parquet table ``name`` from ``data_dir``, spread over the cores.
+
+    A table stored as fewer splits than the session has cores (one small
+    file, say) is repartitioned round-robin so the work before the first
+    shuffle runs in parallel; large tables already have enough splits and
+    are left alone.
+    """
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input with fewer partitions than the default parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_root(spark: SparkSession) -> str:

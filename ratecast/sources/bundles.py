@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ratecast.operators.scaling import ScalerStats, scaled_columns
+from ratecast.operators.scaling import ScalerStats, scaled_array, scaled_columns
 
 PARTS = ("scaler", "features", "model")
 LOGISTIC_WEIGHTS = "logistic_weights"
@@ -78,6 +78,24 @@ class ScoringBundle:
             "_vec", "_prob", "_pred", "_raw"
         )
 
+    def probability_from_array(self, df: DataFrame, arr: str = "features") -> DataFrame:
+        """Add ``rise_prob`` from an array column holding the inputs in model order."""
+        z = scaled_array(self.stats, arr)
+        if self.kind == LOGISTIC_WEIGHTS:
+            lin = F.lit(self.intercept)
+            for i, w in enumerate(self.weights):
+                lin = lin + F.lit(w) * z[i]
+            return df.withColumn("rise_prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-lin)))
+        staged = df.withColumn("_vec", array_to_vector(z))
+        model = self.model.copy()
+        model.setFeaturesCol("_vec").setProbabilityCol("_prob").setPredictionCol(
+            "_pred"
+        ).setRawPredictionCol("_raw")
+        out = model.transform(staged)
+        return out.withColumn("rise_prob", vector_to_array(F.col("_prob"))[1]).drop(
+            "_vec", "_prob", "_pred", "_raw"
+        )
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``rise_prob`` and ``prediction`` (1 above the threshold, NaN gives 0)."""
         out = self.probability(df)
