@@ -71,8 +71,3 @@ def parse_rate(c: Column) -> Column:
 def is_bad_rate(c: Column) -> Column:
     """True when a present cell does not parse as a rate."""
     return ~is_missing(c) & parse_rate(c).isNull()
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN as SQL NULL, so that comparisons and windows treat it as missing."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

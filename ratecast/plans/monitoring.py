@@ -148,3 +148,22 @@ def prediction_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC per model within 0.005 of the exact value, without sorting."""
     return mx.approx_roc_auc(resolved(spark, data_dir), ["model_id"])
+
+
+def calibration_by_model(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and probability bin: predictions, mean predicted probability, observed rise share.
+
+    Bins are equal-width on [0, 1] (probability 1 falls in the last bin); a
+    well-calibrated model has a mean prediction close to the observed share.
+    """
+    r = resolved(spark, data_dir).where(~F.isnan("score"))
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    agg = r.groupBy("model_id", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_predicted"),
+        F.avg(F.col("label").cast("double")).alias("observed_rise_share"),
+    )
+    return agg.select(
+        "model_id", "bin", (F.col("bin") / F.lit(bins)).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(bins)).alias("upper"), "n", "mean_predicted", "observed_rise_share",
+    )

@@ -155,3 +155,12 @@ FROM kept
 UNION ALL
 SELECT DISTINCT model_id, 0, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM linked"""
 )
+
+CALIBRATION_BY_MODEL_SQL = (
+    "WITH " + RESOLVED_CTE + """
+SELECT model_id, bin, bin / 10 AS lower, (bin + 1) / 10 AS upper, CAST(count(*) AS BIGINT) AS n,
+       avg(score) AS mean_predicted, avg(CAST(label AS DOUBLE)) AS observed_rise_share
+FROM (SELECT *, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin FROM resolved
+      WHERE NOT isnan(score))
+GROUP BY model_id, bin"""
+)

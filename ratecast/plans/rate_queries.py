@@ -36,10 +36,6 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.classify(pp.current_versions(_rows(spark, data_dir)))
 
 
-def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.numbered_lines(_rows(spark, data_dir))
-
-
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with every checked column present, raw cells unchanged."""
     c = _classified(spark, data_dir)
@@ -186,3 +182,8 @@ def write_series_query(spark: SparkSession, data_dir: str, path: str | None = No
 def read_series_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Read back a processed series that was written as delimited text."""
     return write_series_query(spark, data_dir, path)
+
+
+def drop_counts_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: current lines, lines dropped as incomplete or unparsable, and lines kept."""
+    return pp.drop_counts_from_numbered(pp.classify(pp.current_versions(_rows(spark, data_dir))))

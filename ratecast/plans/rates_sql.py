@@ -200,3 +200,12 @@ SELECT feed_id, "column", CAST(count(*) AS BIGINT) AS count, avg(v) AS mean,
        quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM long_rates GROUP BY feed_id, "column\""""
 )
+
+DROP_COUNTS_BY_FEED_SQL = (
+    "WITH " + CLASSIFIED_CTE + """
+SELECT feed_id, CAST(count(*) AS BIGINT) AS n_current,
+       CAST(count(*) FILTER (WHERE NOT complete) AS BIGINT) AS n_incomplete,
+       CAST(count(*) FILTER (WHERE complete AND NOT kept) AS BIGINT) AS n_unparsable,
+       CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS n_kept
+FROM numbered GROUP BY feed_id"""
+)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from ratecast.operators import metrics as mx
 from ratecast.operators.splits import RANK, SIZE, holdout_role, in_tail
-from ratecast.plans.feature_queries import SPEC, assembled, feature_table, ranked_features
+from ratecast.plans.feature_queries import (
+    FEATURE_COLUMNS,
+    SPEC,
+    assembled,
+    feature_table,
+    ranked_features,
+)
 from ratecast.plans.monitoring import decide_expr, gates
 from ratecast.session import fresh_dir, table
 from ratecast.sources.bundles import ScoringBundle, from_stored_row
@@ -45,15 +51,11 @@ def usable_bundle(row, available: list[str]) -> ScoringBundle:
 
 
 def active_bundle(spark: SparkSession, data_dir: str) -> ScoringBundle:
-    from ratecast.plans.feature_queries import FEATURE_COLUMNS
-
     return usable_bundle(active_row(spark, data_dir), list(FEATURE_COLUMNS))
 
 
 def reconcile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's features split into present and missing against the feature table."""
-    from ratecast.plans.feature_queries import FEATURE_COLUMNS
-
     models = table(spark, data_dir, "scoring_models")
     produced = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
     present = F.filter("features", lambda f: F.array_contains(produced, f))
@@ -152,8 +154,6 @@ def _pooled_finite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model on the same pooled holdout and folds, without refitting."""
-    from ratecast.plans.feature_queries import FEATURE_COLUMNS
-
     rows = model_rows(spark, data_dir)
     stage = fresh_dir(spark, "compare")
     _pooled_finite(spark, data_dir).select(
@@ -263,8 +263,6 @@ DEFAULT_EVALUATED_AT = "2026-01-01T00:00:00"
 
 def _scored_tail(spark: SparkSession, data_dir: str):
     row = active_row(spark, data_dir)
-    from ratecast.plans.feature_queries import FEATURE_COLUMNS
-
     b = usable_bundle(row, list(FEATURE_COLUMNS))
     scored = b.score(_tail_rows(spark, data_dir)).withColumn("label", F.col(SPEC.label))
     return row, scored

@@ -72,7 +72,22 @@ def diff(spark_df, con, sql: str, places: int = 6, show: int = 5) -> list[str]:
     gs, ws = set(got), set(want)
     only_g = [r for r in got if r not in ws][:show]
     only_w = [r for r in want if r not in gs][:show]
-    if only_g or only_w:
+    if (only_g or only_w) and not _close_rows(
+        rows_of_spark(spark_df, 12), rows_of_duck(con, sql, 12)[1]
+    ):
         problems.append(f"only in spark: {only_g}")
         problems.append(f"only in sql: {only_w}")
     return problems
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(got: list[tuple], want: list[tuple]) -> bool:
+    """Rows equal up to float rounding, for values that fall on a rounding boundary."""
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))

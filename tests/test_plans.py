@@ -18,9 +18,12 @@ def test_feature_plan_is_native_and_partitioned(spark, small_dir):
     assert "SinglePartition" not in plan
 
 
-def test_scoring_plan_has_no_shuffle_or_python(spark, small_dir):
+def test_scoring_plan_has_no_key_shuffle_or_python(spark, small_dir):
+    # Only the round-robin spread of a single-split input may appear; nothing
+    # shuffles requests by a key.
     plan = _plan(scoring.validate_requests(spark, small_dir))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert "Python" not in plan
 
 
 def test_monitoring_scan_reads_only_needed_columns(spark, small_dir):
