@@ -167,3 +167,8 @@ def calibration_by_model(spark: SparkSession, data_dir: str, bins: int = 10) ->
         "model_id", "bin", (F.col("bin") / F.lit(bins)).alias("lower"),
         ((F.col("bin") + 1) / F.lit(bins)).alias("upper"), "n", "mean_predicted", "observed_rise_share",
     )
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served model: precision, recall, F1 and support of each class, macro and weighted."""
+    return mx.classification_report(mx.confusion(resolved(spark, data_dir), ["model_id"]), ["model_id"])

@@ -164,3 +164,27 @@ FROM (SELECT *, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin FROM resolve
       WHERE NOT isnan(score))
 GROUP BY model_id, bin"""
 )
+
+CLASSIFICATION_REPORT_SQL = (
+    "WITH " + CONFUSION_CTE + """,
+per_class AS (
+  SELECT model_id, tn + fp AS s0, tp + fn AS s1,
+         CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+         CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+         CASE WHEN 2 * tn + fn + fp = 0 THEN 0.0 ELSE 2 * tn / (2 * tn + fn + fp) END AS f0,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+         CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+  FROM cm
+)
+SELECT model_id, MAP {
+  '0': {'precision': p0, 'recall': r0, 'f1-score': f0, 'support': s0},
+  '1': {'precision': p1, 'recall': r1, 'f1-score': f1, 'support': s1},
+  'macro avg': {'precision': (p0 + p1) / 2, 'recall': (r0 + r1) / 2, 'f1-score': (f0 + f1) / 2,
+                'support': s0 + s1},
+  'weighted avg': {'precision': (p0 * s0 + p1 * s1) / (s0 + s1),
+                   'recall': (r0 * s0 + r1 * s1) / (s0 + s1),
+                   'f1-score': (f0 * s0 + f1 * s1) / (s0 + s1), 'support': s0 + s1}
+} AS classification_report
+FROM per_class"""
+)
