@@ -74,8 +74,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not words:
                 keys.append(None), grams.append(None), paths.append(None)
                 continue
-            for word in set(words) - known.keys():
-                known[word] = xxhash.xxh3_64_intdigest(word)
+            for word in words:
+                if word not in known:
+                    known[word] = xxhash.xxh3_64_intdigest(word)
             found = shingles(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
             keys.append(xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63))
             grams.append(np.unique((found >> np.uint64(32)).astype("<u4")).tobytes())

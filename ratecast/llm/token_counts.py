@@ -104,8 +104,9 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             n_words, n_tokens = [], []
             for text in batch.column(1).to_pylist():
                 words = (text or "").encode().split()
-                for word in set(words) - known.keys():
-                    known[word] = pieces_of(b" " + word)
+                for word in words:
+                    if word not in known:
+                        known[word] = pieces_of(b" " + word)
                 n_words.append(len(words))
                 n_tokens.append(sum(map(known.__getitem__, words)))
                 if len(known) > REMEMBERED:
