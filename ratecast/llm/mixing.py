@@ -46,8 +46,8 @@ def source_targets(totals: DataFrame, cycle: tuple[int, ...], max_passes: float)
     levelled = weighed.withColumn("full_at", F.col("cap") / F.col("weight")).withColumn(
         "level", left / sharing
     )
-    fits = F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))
-    level = F.min(fits).over(everything)["level"]
+    # The first source that stays below its cap has the level; later ones compute lower values.
+    level = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return levelled.select(
         "source",
         "source_size",
