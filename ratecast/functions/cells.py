@@ -14,9 +14,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "None", "#N/A")
 
 # A decimal number: optional sign, ASCII digits with an optional fraction (or a
 # fraction alone), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An infinity in any letter case, with an optional sign.
-INFINITY_PATTERN = r"^[+-]?(?i)(inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(?i)(inf|infinity)\z"
 
 
 def strip_ws(c: Column) -> Column:
@@ -37,7 +37,7 @@ def rate_text(c: Column) -> Column:
 def parse_rate_text(t: Column) -> Column:
     """The value of text already passed through ``rate_text``, or null."""
     return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
         .when(
             t.rlike(INFINITY_PATTERN),
             F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
@@ -57,15 +57,7 @@ def parse_rate(c: Column) -> Column:
     Every comma becomes a point and white space is trimmed.  Decimal numbers
     give their value and infinities an infinity; anything else gives null.
     """
-    t = strip_ws(F.translate(c, ",", "."))
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
-        .when(
-            t.rlike(INFINITY_PATTERN),
-            F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return parse_rate_text(rate_text(c))
 
 
 def is_bad_rate(c: Column) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecast.operators.ordinals import BUCKET, dense_ordinal, quantile_bucket, running_totals
+from ratecast.operators.ordinals import BUCKET, dense_ordinal, range_bucket, running_totals
 
 DEC = "decimal(38,0)"
 
@@ -67,7 +67,7 @@ def score_counts(df: DataFrame, keys: Sequence[str], label: str, score: str) ->
 
 def _cumulative_negatives(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``cum0``: negatives with a score at most this one, and ``asc``: 1-based rank."""
-    bucketed = quantile_bucket(counts, "score")
+    bucketed = range_bucket(counts, [*keys, "score"])
     return running_totals(
         bucketed, keys, [F.col("score")], {"cum0": F.col("n0"), "cum1": F.col("n1"), "asc": F.lit(1)}
     ).drop(BUCKET)

@@ -15,24 +15,21 @@ before rows in a higher bucket of the same key.  Two ways to build one:
 
 * ``integer_bucket``: ``floor(order / width)`` for an integral order key that is
   unique within its key, so no bucket holds more than ``width`` rows.
-* ``quantile_bucket``: split points from ``approxQuantile`` over the whole
-  column, sized from the row count, for keys such as scores or rates.
+* ``range_bucket``: the partition of a range partitioning, for keys such as
+  scores or rates.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecast.session import shared_root
+from ratecast.session import fresh_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKET_WIDTH = 1 << 18
-DEFAULT_BUCKET_ROWS = 1 << 18
 # Buckets per second-level group when the bucket offsets are themselves summed
 # in buckets; two levels bound every window whatever the number of buckets.
 OFFSET_FANOUT = 1 << 12
@@ -43,36 +40,17 @@ def integer_bucket(order: Column, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(order / F.lit(width)).cast("long")
 
 
-def quantile_bucket(
-    df: DataFrame, col: str, target_rows: int = DEFAULT_BUCKET_ROWS, out: str = BUCKET
-) -> DataFrame:
-    """Add ``out``, a range bucket of ``col`` holding about ``target_rows`` rows each.
+def range_bucket(df: DataFrame, order: Sequence[str], out: str = BUCKET) -> DataFrame:
+    """Add ``out``, a range bucket of the columns ``order`` (keys first, then the order key).
 
-    The split points come from one ``approxQuantile`` pass whose rank error is a
-    quarter of a bucket, so a bucket holds at most about 1.5 ``target_rows``
-    rows whatever the distribution.  Rows with equal values share a bucket, so
-    aggregate ties away first.  NaN sorts last, as in Spark.
+    Spark range-partitions the rows by splitters that it samples, and a row's partition is
+    its bucket, so a hot key spreads over as many buckets as its rows need.  Rows
+    equal in ``order`` share one.  The rows are written with their bucket and read back,
+    because partitions could differ if they were computed again.
     """
-    n = df.count()
-    n_buckets = max(1, math.ceil(n / target_rows))
-    if n_buckets == 1:
-        return df.withColumn(out, F.lit(0.0))
-    # The split points and the bucketing read the same rows: checkpoint them
-    # to the shared folder once instead of recomputing the input twice more.
-    shared_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    points = df.approxQuantile(col, probs, 1.0 / (4 * n_buckets))
-    inner = sorted({p for p in points if p is not None and not math.isnan(p) and not math.isinf(p)})
-    splits = [float("-inf"), *inner, float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0.0))
-    tmp = f"{out}_src"
-    staged = df.withColumn(tmp, F.col(col).cast("double"))
-    bucketed = Bucketizer(
-        splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep"
-    ).transform(staged)
-    return bucketed.drop(tmp)
+    path = fresh_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(*order).withColumn(out, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def running_totals(

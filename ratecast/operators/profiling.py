@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecast.operators.ordinals import BUCKET, quantile_bucket, running_totals
+from ratecast.operators.ordinals import BUCKET, range_bucket, running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
 RATE_COLUMNS = ("USD_RUB", "EUR_RUB", "GBP_RUB")
@@ -40,7 +40,7 @@ def exact_quantiles(
     values = long.where(F.col("v").isNotNull()).groupBy(*groups, "v").agg(
         F.count(F.lit(1)).alias("c")
     )
-    bucketed = quantile_bucket(values, "v")
+    bucketed = range_bucket(values, [*groups, "v"])
     ranked = running_totals(bucketed, groups, [F.col("v")], {"cum": F.col("c")}).drop(BUCKET)
     sizes = values.groupBy(*groups).agg(F.sum("c").alias("count"))
     framed = ranked.join(sizes, on=groups)

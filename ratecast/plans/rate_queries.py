@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.calendar import DAY_PART_LEVELS, cycle_bucket, day_of_week
 from ratecast.functions.timeutil import utc_date
-from ratecast.operators.ordinals import BUCKET, quantile_bucket, running_totals
+from ratecast.operators.ordinals import BUCKET, range_bucket, running_totals
 from ratecast.operators.profiling import (
     approx_quantiles,
     describe_rates,
@@ -135,12 +135,11 @@ def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank by observation time (ties by seq) within each feed, against the send order.
 
-    The order key is bucketed by quantiles of the observation time, so a hot
-    feed is ranked by many tasks.
+    Lines are bucketed by ranges of feed, observation time and seq, so a hot feed, or one
+    that repeats a single time, is ranked by many tasks.
     """
     p = pp.processed_rows(spark, data_dir).select("feed_id", "seq", "pos", "obs_ts")
-    staged = p.withColumn("_t", F.unix_micros("obs_ts").cast("double"))
-    bucketed = quantile_bucket(staged, "_t")
+    bucketed = range_bucket(p, ["feed_id", "obs_ts", "seq"])
     ranked = running_totals(
         bucketed, ["feed_id"], [F.col("obs_ts"), F.col("seq")], {"ord": F.lit(1)}
     )

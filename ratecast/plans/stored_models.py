@@ -280,21 +280,25 @@ def evaluate_stored_model(
     ``gates`` (metric gates) below ``out_dir`` and returns the report row.
     """
     row, scored = _scored_tail(spark, data_dir)
-    out_dir = out_dir or fresh_dir(spark, "evaluation")
+    return write_evaluation(scored, row.model_name, evaluated_at, out_dir or fresh_dir(spark, "evaluation"))
+
+
+def write_evaluation(scored: DataFrame, model_name: str, evaluated_at: str, out_dir: str) -> DataFrame:
+    """Write the report, ROC points and metric gates of scored rows; returns the report row."""
     tail_path = os.path.join(out_dir, "scored_tail")
     scored.select("feed_id", "seq", "label", "rise_prob", "prediction").write.mode(
         "overwrite"
     ).parquet(tail_path)
-    scored = spark.read.parquet(tail_path)
-    report = evaluation_report(scored, row.model_name, evaluated_at)
+    scored = scored.sparkSession.read.parquet(tail_path).withColumn("model_name", F.lit(model_name))
+    report = evaluation_report(scored, model_name, evaluated_at)
     write_json_report(report, os.path.join(out_dir, "report"))
-    roc = mx.roc_points(scored.withColumn("model_id", F.lit(row.model_id)), ["model_id"], "label", "rise_prob")
+    roc = mx.roc_points(scored, ["model_name"], "label", "rise_prob")
     roc.write.mode("overwrite").parquet(os.path.join(out_dir, "roc"))
     flat = report.select(
-        F.lit(row.model_id).alias("model_id"), "metrics.accuracy", "metrics.roc_auc",
+        "model_name", "metrics.accuracy", "metrics.roc_auc",
         "metrics.precision", "metrics.recall", F.col("metrics.f1_score").alias("f1"),
     )
-    gates(flat, ["model_id"]).write.mode("overwrite").parquet(os.path.join(out_dir, "gates"))
+    gates(flat, ["model_name"]).write.mode("overwrite").parquet(os.path.join(out_dir, "gates"))
     return report
 
 

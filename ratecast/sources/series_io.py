@@ -28,6 +28,8 @@ _OPTIONS = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -41,6 +43,7 @@ def read_series(spark: SparkSession, path: str, schema: str = PROCESSED_SCHEMA)
     return (
         spark.read.schema(schema)
         .options(**_OPTIONS)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -28,11 +28,19 @@ def test_running_totals_two_levels(spark, monkeypatch):
         assert {(r.k, r.s): (r.n, r.c) for r in got.collect()} == _plain(df)
 
 
-def test_quantile_buckets_bound_rows(spark):
-    df = spark.range(20000).select((F.col("id") % 997 * 1.5).alias("x"))
-    b = od.quantile_bucket(df.distinct(), "x", target_rows=100)
-    sizes = [r["count"] for r in b.groupBy(od.BUCKET).count().collect()]
-    assert max(sizes) <= 150 and len(sizes) >= 7
+def test_range_buckets_split_a_hot_key_in_order(spark):
+    rows = [(1, s * 7919 % 5000) for s in range(5000)] + [(2, 1), (2, 3)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        b = od.range_bucket(spark.createDataFrame(rows, "k long, x long"), ["k", "x"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ends = sorted((r.lo, r.hi, r.n) for r in b.where("k = 1").groupBy(od.BUCKET).agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n")).collect())
+    assert len(ends) >= 6 and max(n for *_, n in ends) < 1500
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    got = od.running_totals(b, ["k"], [F.col("x")], {"n": F.lit(1)})
+    assert {(r.k, r.n - 1) for r in got.where("k = 1").collect()} == {(1, i) for i in range(5000)}
 
 
 def test_dense_ordinal_ignores_partitioning(spark):
