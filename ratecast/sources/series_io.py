@@ -43,7 +43,6 @@ def read_series(spark: SparkSession, path: str, schema: str = PROCESSED_SCHEMA)
     return (
         spark.read.schema(schema)
         .options(**_OPTIONS)
-        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
