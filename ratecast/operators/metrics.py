@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecast.operators.features import FeatureSpec, windowed
 from ratecast.operators.ordinals import BUCKET, dense_ordinal, range_bucket, running_totals
 
 DEC = "decimal(38,0)"
@@ -66,10 +67,15 @@ def score_counts(df: DataFrame, keys: Sequence[str], label: str, score: str) ->
 
 
 def _cumulative_negatives(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``cum0``: negatives with a score at most this one, and ``asc``: 1-based rank."""
+    """Running counts by ascending score and their totals per key group.
+
+    Adds ``cum0`` and ``cum1`` (negatives and positives with a score at most this one),
+    ``asc`` (1-based rank), and the totals ``tot0``, ``tot1`` and ``m``.
+    """
     bucketed = range_bucket(counts, [*keys, "score"])
     return running_totals(
-        bucketed, keys, [F.col("score")], {"cum0": F.col("n0"), "cum1": F.col("n1"), "asc": F.lit(1)}
+        bucketed, keys, [F.col("score")], {"cum0": F.col("n0"), "cum1": F.col("n1"), "asc": F.lit(1)},
+        sums={"cum0": "tot0", "cum1": "tot1", "asc": "m"},
     ).drop(BUCKET)
 
 
@@ -101,10 +107,7 @@ def roc_points(df: DataFrame, keys: Sequence[str], label: str = "label", score:
     """
     keys = list(keys)
     cum = _cumulative_negatives(score_counts(df, keys, label, score), keys)
-    totals = cum.groupBy(*keys).agg(
-        F.sum("n0").alias("tot0"), F.sum("n1").alias("tot1"), F.count(F.lit(1)).alias("m")
-    ).where((F.col("tot0") > 0) & (F.col("tot1") > 0))
-    pts = cum.join(totals, on=keys).select(
+    pts = cum.where((F.col("tot0") > 0) & (F.col("tot1") > 0)).select(
         *keys,
         F.col("score").alias("threshold"),
         (F.col("m") - F.col("asc")).alias("i"),
@@ -112,11 +115,12 @@ def roc_points(df: DataFrame, keys: Sequence[str], label: str = "label", score:
         (F.col("tot1") - F.col("cum1") + F.col("n1")).alias("tp"),
         "tot0", "tot1", "m",
     )
-    prev = pts.select(*keys, (F.col("i") + 1).alias("i"), F.col("fp").alias("fp_prev"),
-                      F.col("tp").alias("tp_prev"))
-    nxt = pts.select(*keys, (F.col("i") - 1).alias("i"), F.col("fp").alias("fp_next"),
-                     F.col("tp").alias("tp_next"))
-    linked = pts.join(prev, on=[*keys, "i"], how="left").join(nxt, on=[*keys, "i"], how="left")
+    neighbours = {"prev": F.lag, "next": F.lead}
+    linked = windowed(
+        pts,
+        lambda w: {f"{c}_{n}": f(c, 1).over(w) for n, f in neighbours.items() for c in ("fp", "tp")},
+        FeatureSpec(keys=tuple(keys), order="i", lags=(1,), widths=(), periods=()),
+    )
     inner = (F.col("i") > 0) & (F.col("i") < F.col("m") - 1)
     flat = (
         (F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev") == 0)
@@ -131,7 +135,8 @@ def roc_points(df: DataFrame, keys: Sequence[str], label: str = "label", score:
         (F.col("fp") / F.col("tot0")).alias("fpr"),
         (F.col("tp") / F.col("tot1")).alias("tpr"),
     )
-    origin = totals.select(
+    # The highest score of a group is point 0, so each group has one such row.
+    origin = pts.where(F.col("i") == 0).select(
         *keys, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
     )

@@ -62,6 +62,7 @@ def running_totals(
     inclusive: bool = True,
     totals: DataFrame | None = None,
     levels: int = 2,
+    sums: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add, per measure, its running sum within ``keys`` in ``order``.
 
@@ -77,6 +78,9 @@ def running_totals(
     ``levels`` above 1 that sum is computed the same way, in groups of
     ``OFFSET_FANOUT`` buckets, so a key with very many buckets still never
     lands in one task.
+
+    ``sums`` maps measures to columns that get their sum over the whole key.  It comes
+    with the offsets, so the rows are not joined, or shuffled, by the key alone.
     """
     keys = list(keys)
     mcols = {name: f"_m_{name}" for name in measures}
@@ -102,6 +106,9 @@ def running_totals(
             bucket,
             *[F.coalesce(F.sum(mcols[n]).over(before), F.lit(0)).alias(f"_o_{n}") for n in measures],
         )
+    if sums:
+        whole = totals.groupBy(*keys).agg(*[F.sum(mcols[n]).alias(c) for n, c in sums.items()])
+        offsets = offsets.join(whole, on=keys)
     joined = tagged.join(offsets, on=[*keys, bucket], how="inner")
     end = Window.currentRow if inclusive else -1
     within = (
@@ -125,18 +132,21 @@ def dense_ordinal(
     out: str,
     width: int = DEFAULT_BUCKET_WIDTH,
     counted: Column | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """0-based dense rank of ``order_col`` (integral, unique per key) within ``keys``.
 
     With ``counted``, only rows where it is true are numbered, by how many
-    counted rows come before them; other rows get null.
+    counted rows come before them; other rows get null.  ``size`` names a column for the
+    number of (counted) rows of the key.
     """
     flag = F.lit(True) if counted is None else counted
     staged = df.withColumn(BUCKET, integer_bucket(F.col(order_col), width)).withColumn(
         "_counted", flag
     )
     ranked = running_totals(
-        staged, keys, [F.col(order_col)], {out: F.col("_counted").cast("long")}
+        staged, keys, [F.col(order_col)], {out: F.col("_counted").cast("long")},
+        sums={out: size} if size else None,
     )
     return ranked.withColumn(
         out, F.when(F.col("_counted"), F.col(out) - 1).otherwise(F.lit(None).cast("long"))

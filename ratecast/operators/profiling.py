@@ -41,9 +41,9 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("c")
     )
     bucketed = range_bucket(values, [*groups, "v"])
-    ranked = running_totals(bucketed, groups, [F.col("v")], {"cum": F.col("c")}).drop(BUCKET)
-    sizes = values.groupBy(*groups).agg(F.sum("c").alias("count"))
-    framed = ranked.join(sizes, on=groups)
+    framed = running_totals(
+        bucketed, groups, [F.col("v")], {"cum": F.col("c")}, sums={"cum": "count"}
+    ).drop(BUCKET)
     first = F.col("cum") - F.col("c")
     last = F.col("cum") - 1
     picks = []

@@ -2,8 +2,8 @@
 
 Rows are ranked densely within each series by the order column (which must be
 integral and unique per series) using the bucketed running count, and the
-series sizes come from a grouped count, so no step sorts a whole series in one
-task.  Fractions use integer arithmetic: ``floor(0.8 n)`` is ``4 n div 5``.
+series sizes come with the bucket offsets, so no step sorts a whole series in one
+task or shuffles rows by the series alone.  Fractions use integer arithmetic: ``floor(0.8 n)`` is ``4 n div 5``.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ SIZE = "_n"
 
 def ranked(df: DataFrame, keys: Sequence[str] = ("feed_id",), order: str = "pos") -> DataFrame:
     """Add ``_rank`` (0-based by ``order``) and ``_n`` (rows in the series)."""
-    keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(SIZE))
-    return dense_ordinal(df, keys, order, RANK).join(sizes, on=keys)
+    return dense_ordinal(df, list(keys), order, RANK, size=SIZE)
 
 
 def holdout_role(rank: Column, n: Column, num: int = 4, den: int = 5) -> Column:
