@@ -16,10 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +26,7 @@ from ratecast.operators.scaling import ScalerStats, scaled_array, scaled_columns
 
 PARTS = ("scaler", "features", "model")
 LOGISTIC_WEIGHTS = "logistic_weights"
-_ML_KINDS = {
-    "spark_logistic_regression": LogisticRegressionModel,
-    "spark_random_forest": RandomForestClassificationModel,
-}
+SPARK_CLASSIFIER = "spark_classifier"
 
 
 class MissingPart(FileNotFoundError):
@@ -116,7 +110,8 @@ class ScoringBundle:
                 [(list(self.weights), float(self.intercept))], "weights array<double>, intercept double"
             ).write.mode("overwrite").parquet(f"{path}/model")
         else:
-            self.model.write().overwrite().save(f"{path}/model")
+            # A pipeline of one stage loads again whichever classifier it holds.
+            PipelineModel([self.model]).write().overwrite().save(f"{path}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScoringBundle":
@@ -140,7 +135,7 @@ class ScoringBundle:
                 raise MissingPart(f"bundle part 'model' is empty at {path}")
             return cls(stats, head.kind, head.threshold, tuple(m.weights), float(m.intercept))
         try:
-            model = _ML_KINDS[head.kind].load(f"{path}/model")
+            model = PipelineModel.load(f"{path}/model").stages[0]
         except Exception as exc:
             raise MissingPart(f"bundle part 'model' is missing at {path}") from exc
         return cls(stats, head.kind, head.threshold, model=model)

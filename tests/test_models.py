@@ -78,7 +78,7 @@ def test_unusable_model_names_missing_feature(spark, small_dir):
 
 def test_training_run_saves_best_and_metrics_reproduce(spark, small_dir, scratch_dir):
     results, winner = tr.run_training(spark, small_dir, scratch_dir)
-    assert [r["model"] for r in results] == list(tr.CANDIDATES)
+    assert [r["model"] for r in results] == [c.name for c in tr.CANDIDATES]
     best = ScoringBundle.load(spark, f"{scratch_dir}/best")
     rows = spark.read.parquet(f"{scratch_dir}/training")
     test = rows.where(F.col("split") == "test").withColumns(
