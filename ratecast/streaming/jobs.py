@@ -7,7 +7,8 @@
   are recomputed from those counts, so late rows are never dropped.
 * ``merge_landings_stream`` / ``latest_forecast_stream``: landed quote lines
   are merged into a versioned table of current versions; only the feeds a
-  batch touches are renumbered and re-featured.
+  batch touches are renumbered and re-featured, and only the parts of the
+  state that hold them are read and written.
 
 Every job runs until the available input is processed (``availableNow``) and
 resumes from its checkpoint when started again.
@@ -162,31 +163,30 @@ def merge_landings_stream(
     per feed are kept up to date as well.
     """
     tables = {
-        name: VersionedTable(spark, os.path.join(out_dir, name))
+        name: VersionedTable(spark, os.path.join(out_dir, name), key="feed_id")
         for name in ("current", "processed", "quarantine", "forecast")
     }
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        cur_prev = tables["current"].read_latest(before=epoch)
-        merged, touched = _merge_current(cur_prev, batch)
-        current = tables["current"].write(merged, epoch)
+        parts = tables["current"].parts_of(batch)
+
+        def replace(name: str, fresh: DataFrame) -> DataFrame:
+            earlier = tables[name].read_latest(before=epoch, parts=parts)
+            return tables[name].write(_replace_feeds(earlier, fresh, touched), epoch, parts)
+
+        merged, touched = _merge_current(tables["current"].read_latest(before=epoch, parts=parts), batch)
+        current = tables["current"].write(merged, epoch, parts)
         touched_lines = current.join(touched, "feed_id", "left_semi")
         numbered = pp.numbered_lines(touched_lines).drop(BUCKET)
         processed = pp.processed_from_numbered(numbered)
         quarantine = pp.quarantine_from_numbered(numbered)
-        new_processed = tables["processed"].write(
-            _replace_feeds(tables["processed"].read_latest(before=epoch), processed, touched), epoch
-        )
-        tables["quarantine"].write(
-            _replace_feeds(tables["quarantine"].read_latest(before=epoch), quarantine, touched), epoch
-        )
+        new_processed = replace("processed", processed)
+        replace("quarantine", quarantine)
         if with_forecast is not None:
             series = new_processed.join(touched, "feed_id", "left_semi")
             feats = ft.feature_rows(series, ft.DEFAULT_SPEC)
             fresh = forecast(with_forecast, latest_feature_rows(feats, with_forecast.features))
-            tables["forecast"].write(
-                _replace_feeds(tables["forecast"].read_latest(before=epoch), fresh, touched), epoch
-            )
+            replace("forecast", fresh)
 
     q = (
         _stream(spark, source, max_files)

@@ -1,50 +1,92 @@
 """Versioned state tables for micro-batch jobs.
 
-Batch ``e`` reads the newest complete version older than ``e`` and writes
-version ``e`` in full.  Running a batch twice (after a crash between writing
-and the checkpoint commit) rewrites the same version from the same inputs,
-so results are neither lost nor counted twice.
+A table is cut into parts by a hash of its key.  Batch ``e`` reads the newest complete version
+older than ``e`` and writes anew only the parts that it changes; a small manifest then lists
+the folder of every current part.  A batch that is run twice (after a crash between writing
+and the checkpoint commit) starts from the same version, so results are neither lost nor
+counted twice.
+
+Folders that neither this version nor the one before it lists are deleted, if this object
+wrote them.  Those of earlier runs are left alone.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratecast.session import list_subdirs, path_exists
 
-_PREFIX = "v="
+PART = "_part"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _path(self, epoch: int) -> str:
-        return os.path.join(self.root, f"{_PREFIX}{epoch:012d}")
-
-    def complete_versions(self) -> list[int]:
-        out = []
-        for name in list_subdirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and path_exists(
-                self.spark, os.path.join(self.root, name, "_SUCCESS")
-            ):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> int | None:
-        versions = [v for v in self.complete_versions() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, epoch: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(epoch))
-
-    def read_latest(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest(before)
-        return None if v is None else self.read(v)
-
-    def write(self, df: DataFrame, epoch: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self._path(epoch))
-        return self.read(epoch)
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None, parts: int = 256):
+        self.spark, self.root, self.key, self.parts = spark, root, key, parts
+        self._written: set[str] = set()
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int") if self.key else F.lit(0)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``rows``; at most ``parts`` numbers."""
+        return [r[0] for r in rows.select(self._part()).distinct().collect()]
+
+    def _manifest(self, before: int | None = None) -> tuple[StructType, dict[int, str]] | None:
+        """Schema and folder of each part in the newest complete version older than ``before``."""
+        folder = os.path.join(self.root, "versions")
+        for name in sorted(list_subdirs(self.spark, folder), reverse=True):
+            path = os.path.join(folder, name)
+            if (before is None or int(name.split("-")[0]) < before) and path_exists(self.spark, f"{path}/_SUCCESS"):
+                rows = self.spark.read.parquet(path).collect()
+                schema = next(r.schema for r in rows if r.part < 0)
+                return StructType.fromJson(json.loads(schema)), {r.part: r.folder for r in rows if r.part >= 0}
+        return None
+
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def read_latest(self, before: int | None = None, parts: list[int] | None = None) -> DataFrame | None:
+        """The newest version (older than ``before``), or only some parts of it."""
+        found = self._manifest(before)
+        if found is None:
+            return None
+        schema, folders = found
+        return self._read(schema, [f for p, f in sorted(folders.items()) if parts is None or p in parts])
+
+    def write(self, df: DataFrame, epoch: int, parts: list[int] | None = None) -> DataFrame:
+        """Replace ``parts`` (all by default) with ``df``; returns what was written."""
+        # Of several attempts at one batch, the last one counts.
+        tries = [d for d in list_subdirs(self.spark, os.path.join(self.root, "data")) if int(d.split("-")[0]) == epoch]
+        name = f"{epoch:012d}-{len(tries):06d}-{uuid.uuid4().hex[:12]}"
+        data = os.path.join(self.root, "data", name)
+        # Rebalancing keeps the files of a part few, but splits a part that is large.
+        df.withColumn(PART, self._part()).hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(data)
+        fresh = {
+            int(d.split("=")[1]): os.path.join(data, d)
+            for d in list_subdirs(self.spark, data) if d.startswith(f"{PART}=")
+        }
+        before = self._manifest(epoch)
+        old = before[1] if before else {}
+        kept = {} if parts is None else {p: f for p, f in old.items() if p not in parts}
+        self.spark.createDataFrame(
+            [(-1, None, df.schema.json()), *[(p, f, None) for p, f in {**kept, **fresh}.items()]],
+            "part int, folder string, schema string",
+        ).coalesce(1).write.parquet(os.path.join(self.root, "versions", name))
+        self._written |= set(fresh.values())
+        self._delete(self._written - {*old.values(), *kept.values(), *fresh.values()})
+        return self._read(df.schema, list(fresh.values()))
+
+    def _delete(self, folders: set[str]) -> None:
+        """Delete part folders that this object wrote and no restart can need."""
+        for folder in folders:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written -= folders

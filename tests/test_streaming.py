@@ -13,6 +13,7 @@ from ratecast.plans import scoring
 from ratecast.plans import stored_models as sm
 from ratecast.sources.bundles import from_stored_row
 from ratecast.streaming import jobs as st
+from ratecast.streaming.state import VersionedTable
 
 
 def _land(src: str, folder: str, pieces: int) -> list[str]:
@@ -79,3 +80,27 @@ def test_answer_stream_answers_each_request_once(spark, odd_dir, scratch_dir):
     final = st.score_requests_stream(spark, landing, bundle, out, max_files=1)
     batch = scoring.score_request_batch(spark, odd_dir, os.path.join(scratch_dir, "batch"))
     assert rows_of_spark(final) == rows_of_spark(batch)
+
+
+def test_state_rewrites_only_touched_parts(spark, scratch_dir):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "feed_id long, v string")
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(f"{scratch_dir}/data") for f in fs if f.startswith("part-")}
+
+    table = VersionedTable(spark, scratch_dir, key="feed_id", parts=8)
+    table.write(rows(*[(i, "a") for i in range(40)]), 0)
+    first = files()
+    one = rows((3, "b"))
+    parts = table.parts_of(one)
+    for epoch in (1, 2, 2):  # the last batch is run twice
+        old = table.read_latest(before=epoch, parts=parts).where("feed_id <> 3")
+        table.write(old.union(one), epoch, parts)
+    assert len(parts) == 1
+    assert {r.feed_id: r.v for r in table.read_latest().collect()} == {i: "b" if i == 3 else "a" for i in range(40)}
+    gone = first - files()
+    assert gone and all(f"_part={parts[0]}/" in f for f in gone)
+    assert table.read_latest(before=2).count() == 40  # still there for a restart
+    table.write(rows().where("false"), 3, parts)
+    assert table.read_latest(parts=parts).count() == 0 and table.read_latest().count() < 40
