@@ -24,8 +24,8 @@ from ratecast.llm.common import slices, stage
 from ratecast.llm.labelled import labelled_sample
 
 LETTERS, DISCOUNT = 4, 0.75
-#: Log ratios of less than this are within what chance gives rare expressions.
-EVIDENCE = 1.5
+#: Log ratios within this many standard errors of zero may be chance and don't count.
+ERRORS = 3
 #: Slots of the table that scores are read from; it bounds what is broadcast.
 SLOTS = 1_048_573
 #: The score from which a text is called toxic.
@@ -64,23 +64,27 @@ def expression_counts(docs: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """Log of the toxic over the ordinary probability of each expression: gram, ratio."""
+    """Log of the toxic over the ordinary probability of each expression: gram, ratio, error.
+
+    ``error`` is the standard error of the ratio, from the documents that it rests on.
+    """
     counts = stage(counts, "expression-counts")
     kinds = lambda c: F.count_if(F.col(c) > 0).alias(f"{c}_kinds")
     totals = counts.agg(*[F.sum(c).alias(c) for c in ("held", "toxic", "ordinary")], kinds("toxic"), kinds("ordinary")).first()
     if not totals["toxic"] or not totals["ordinary"]:
-        return counts.select("gram", F.lit(0.0).alias("ratio"))
+        return counts.select("gram", F.lit(0.0).alias("ratio"), F.lit(0.0).alias("error"))
 
     def probability(of: str) -> Column:
         backoff = DISCOUNT * totals[f"{of}_kinds"] * F.col("held") / totals["held"]
         return (F.greatest(F.col(of) - DISCOUNT, F.lit(0.0)) + backoff) / totals[of]
 
-    return counts.select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("ordinary") + 0.5))
+    return counts.select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"), error.alias("error"))
 
 
 def evidence_table(ratios: DataFrame) -> np.ndarray:
-    """The strong log ratios by slot; at most SLOTS numbers reach the driver."""
-    strong = ratios.where(F.abs("ratio") > EVIDENCE)
+    """The significant log ratios by slot; at most SLOTS numbers reach the driver."""
+    strong = ratios.where(F.abs("ratio") > ERRORS * F.col("error"))
     slots = strong.groupBy(F.pmod("gram", F.lit(SLOTS)).alias("slot")).agg(F.avg("ratio").cast("float").alias("ratio"))
     table, rows = np.zeros(SLOTS, np.float32), slots.toArrow()
     table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
