@@ -18,16 +18,20 @@ from ratecast.llm.packing import default_ranks, pack_documents
 from ratecast.llm.quality import judge_quality
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, whose written size decides how they are joined."""
+def _passing(docs: DataFrame, verdicts: DataFrame, passes: str) -> DataFrame:
+    """The documents for which the column ``passes`` of ``verdicts`` holds.
+
+    Rows with one doc_id, or with none, stay together if any of them passes.  The ids that
+    go are written first, and their size decides how they are joined.
+    """
     name = free_name(docs, "dropped_id")
-    dropped = stage(dropped.select(F.col("doc_id").alias(name)), "dropped-documents")
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
+    dropped = verdicts.groupBy(F.col("doc_id").alias(name)).agg(F.bool_or(passes).alias("stays")).where("not stays")
+    return docs.join(stage(dropped.select(name), "dropped-documents"), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs, table(spark, data_dir, "labels")).where("not kept"))
+    return _passing(docs, judge_quality(docs, table(spark, data_dir, "labels")), "kept")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    return _without(docs, near_copies(docs).where("not is_first"))
+    return _passing(docs, near_copies(docs), "is_first")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

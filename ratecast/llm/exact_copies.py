@@ -71,7 +71,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept and text_sha256, one row per input row.
     Null counts as an empty text, and all empty texts are equal.  If the row that
-    stays is repeated, one of its repeats is kept.  An empty table gives an empty result.
+    stays is repeated, one of its repeats is kept.  A null doc_id counts as the smallest.  An empty table gives an empty result.
     Other columns of ``docs`` are ignored.
     """
     rows = stage(_sorted_groups(docs.select("doc_id", "text"), [F.col("doc_id")]), "exact-copies")
@@ -81,7 +81,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("all_copies", "copies").alias("group_size"),
-        ((F.col("rank") == 1) & (F.col("doc_id") == keep)).alias("kept"),
+        ((F.col("rank") == 1) & F.col("doc_id").eqNullSafe(keep)).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 
@@ -92,4 +92,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in docs.columns]).alias(whole)
     firsts = stage(_sorted_groups(docs, [packed]).where(F.col("rank") == 1), "exact-firsts")
     joined = firsts.join(F.broadcast(_merged(firsts)), F.col("split") & (F.col("sha") == F.col("all_sha")), "left")
-    return joined.where(F.col("top") == F.coalesce("all_top", "top")).select(f"{whole}.*")
+    return joined.where(F.col("top").eqNullSafe(F.coalesce("all_top", "top"))).select(f"{whole}.*")

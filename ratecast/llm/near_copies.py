@@ -211,10 +211,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ignored, and texts of fewer words are one shingle.  A class holds all documents that
     are connected by links or have the same words; class_id is its smallest doc_id.  n_links
     counts the different texts that a document is linked to, n_copies the documents with its
-    very words, itself included.  is_first marks one row of each class.
+    very words, itself included.  is_first marks one document of each class.
 
     Texts without words, null and empty ones included, are never linked: each is a class of its
-    own.  Repeated rows are copies of each other.  An empty table gives an empty
+    own.  Repeated rows are copies of each other, and all marked if one is.  A null doc_id gives a
+    class its class_id only if the class has no other.  An empty table gives an empty
     result; other columns of ``docs`` are ignored.
     """
     sets = stage(
@@ -230,7 +231,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     meetings = _meetings(texts).withColumnRenamed("key", "met_key")
     compared = (
         sets.select("doc_id", "key", "grams")
-        .join(meetings, (F.col("key") == F.col("met_key")) & (F.col("doc_id") == F.col("rep")))
+        .join(meetings, (F.col("key") == F.col("met_key")) & F.col("doc_id").eqNullSafe(F.col("rep")))
         .select("key", "grams", "leaves", F.explode("tasks").alias("task"))
         .select("key", "grams", "leaves", "task.*")
         .repartition("leaf", "low", "high")
@@ -246,7 +247,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .join(links, F.col("key") == F.col("linked"), "left")
         .select("key", "rep", "n_copies", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
-    first = joined.groupBy(F.col("root").alias("class")).agg(F.min(F.struct("rep", "key")).alias("first"))
+    first = joined.groupBy(F.col("root").alias("class")).agg(F.min(F.struct(F.col("rep").isNull().alias("unnamed"), "rep", "key")).alias("first"))
     classes = joined.join(first, F.col("root") == F.col("class")).select(
         F.col("key").alias("class_key"), F.col("first.rep").alias("class_id"), "n_links", "n_copies", (F.col("key") == F.col("first.key")).alias("leads")
     )
@@ -255,5 +256,5 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
-        F.coalesce(F.col("leads") & (F.col("doc_id") == F.col("class_id")), F.lit(True)).alias("is_first"),
+        (F.col("key").isNull() | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))).alias("is_first"),
     )

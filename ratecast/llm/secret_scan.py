@@ -168,7 +168,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     if queries:
         # The candidate table is written, so its size decides between broadcast and shuffle.
         found = candidates(trigram_index(texts, trigrams), queries)
-        texts = texts.join(found, "doc_id", "left")
+        found = found.withColumnRenamed("doc_id", "found_id")
+        texts = texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     else:
         texts = texts.withColumn("rules", F.array().cast("array<string>"))
     none = F.array().cast("array<struct<start:int,stop:int,rank:int,kind:string>>")
