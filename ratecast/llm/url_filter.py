@@ -2,11 +2,12 @@
 
 An Aho-Corasick automaton finds all vocabulary terms of a URL in one pass.  A hit counts
 only between boundaries, i.e. not inside a longer run of letters or digits.  One strict
-term rejects a URL, and so do several different soft terms.
+term rejects a URL, and so do one site term in its host and several different soft terms.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.exact_copies import UPPER
+from ratecast.llm.url_terms import SITE, SOFT, STRICT, terms
 
 #: (host and path prefix, verdict)
 DEFAULT_RULES = (
@@ -22,11 +24,9 @@ DEFAULT_RULES = (
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 )
-STRICT_TERMS = ("porn", "xxx", "hentai", "escort", "warez", "keygen", "phishing", "malware")
-SOFT_TERMS = (
-    "adult", "bet", "bonus", "casino", "cheap", "crack", "dating", "free", "gambling", "jackpot",
-    "loan", "nude", "pills", "poker", "sexy", "torrent", "viagra", "webcam",
-)
+#: A URL up to the end of its host.
+HOST = re.compile(r"(?s).*?://[^/?#]*")
+STRICT_TERMS, SITE_TERMS, SOFT_TERMS = map(terms, (STRICT, SITE, SOFT))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -48,26 +48,28 @@ def matching_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]])
     return name, verdict
 
 
-def vocabulary_verdict(strict: tuple[str, ...], soft: tuple[str, ...], soft_limit: int):
+def vocabulary_verdict(strict: tuple[str, ...], site: tuple[str, ...], soft: tuple[str, ...], soft_limit: int):
     """A column function: ``block`` or ``allow`` from the vocabulary terms in a URL."""
 
     @F.pandas_udf("string")
     def judge(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import ahocorasick
 
-        terms = ahocorasick.Automaton()
-        for term in {*strict, *soft}:
-            terms.add_word(term, term)
-        terms.make_automaton()
-        fatal = frozenset(strict)
+        found = ahocorasick.Automaton()
+        for term in {*strict, *site, *soft}:
+            found.add_word(term, term)
+        found.make_automaton()
+        fatal, naming = frozenset(strict), frozenset(site)
 
         def blocked(url: str | None) -> bool:
             low, mild = (url or "").lower(), set()
-            for last, term in terms.iter(low):
+            host = HOST.match(low)
+            host_end = host.end() if host else 0
+            for last, term in found.iter(low):
                 first = last - len(term) + 1
                 if (first and low[first - 1].isalnum()) or low[last + 1 : last + 2].isalnum():
                     continue
-                if term in fatal:
+                if term in fatal or (term in naming and last < host_end):
                     return True
                 mild.add(term)
             return len(mild) >= soft_limit
@@ -82,6 +84,7 @@ def judge_urls(
     pages: DataFrame,
     rules: Iterable[tuple[str, str]] = DEFAULT_RULES,
     strict: tuple[str, ...] = STRICT_TERMS,
+    site: tuple[str, ...] = SITE_TERMS,
     soft: tuple[str, ...] = SOFT_TERMS,
     soft_limit: int = 2,
 ) -> DataFrame:
@@ -96,5 +99,5 @@ def judge_urls(
     host, path = url_parts(F.col("url"))
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     name, says = matching_rule(F.col("host"), F.col("path"), rules)
-    words = vocabulary_verdict(strict, soft, soft_limit)(F.col("url"))
+    words = vocabulary_verdict(strict, site, soft, soft_limit)(F.col("url"))
     return split.select("page_id", "host", "path", name.alias("rule"), F.coalesce(says, words).alias("verdict"))

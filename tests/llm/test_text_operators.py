@@ -202,6 +202,17 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_vocabulary_knows_categories_and_inflected_forms(spark):
+    # Invented addresses for the test.
+    bad = ["http://best-casinos.org/", "http://big-bets.org/en/1", "http://www.adult-films.org/", "http://a.org/buy-generic-pills",
+           "http://spammers.org/", "http://ads.a.org/b.gif", "http://a.org/free/webcams", "http://a.org/pornos/1"]
+    good = ["http://a.org/adult-education", "http://a.org/how-to-stop-spam?ref=x", "http://alphabets.org/", "http://essex.org/analysis",
+            "http://a.org/download?track=1", "http://roads.org/trackside"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(bad + good)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules=()).collect()}
+    assert got == dict(enumerate(["block"] * len(bad) + ["allow"] * len(good)))
+
+
 def test_preferences_share_the_common_prefix(spark):
     # Made-up chat turns for the test.
     a, b = ("user", "hi <|im_end|>"), ("assistant", "yes")
