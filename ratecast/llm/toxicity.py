@@ -1,94 +1,182 @@
-"""Toxicity from two class-conditional Kneser-Ney models.
-
-An expression is the beginning of a word, up to four bytes of lower-case letters, so that all forms
-of a word count together.  One model is fitted on toxic, one on ordinary documents; both
-count documents, not occurrences.  What absolute discounting takes from a class's
-counts goes to a backoff distribution that both models share: how many documents of the
-whole corpus hold each expression.  So an expression that is rare in the labelled
-documents looks alike to both models.
-
-A text's score compares its log-likelihood under both models, normalised by the root of its
-length, since that is how the noise of such a sum grows.
+"""Toxicity from two class-conditional Kneser-Ney models of words and word pairs.
+
+One model is fitted on toxic, one on ordinary documents; both count documents, not
+occurrences.  The probability of a word depends on the word before it.  What absolute
+discounting takes from the pairs of a class goes to single words, by how many different words
+they follow there; what it takes from those goes to a distribution that both models share:
+how many documents of the whole corpus hold each word.  So a word that is rare in the
+labelled documents looks alike to both models.
+
+The counts are a table that grows with the corpus.  A text's score adds up the log ratios of
+its expressions, found by a join, and is normalised by the root of its length, since that is
+how the noise of such a sum grows.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.common import slices, stage
 from ratecast.llm.labelled import labelled_sample
 
-LETTERS, DISCOUNT = 4, 0.75
-#: Log ratios within this many standard errors of zero may be chance and don't count.
+DISCOUNT = 0.75
+#: Expressions whose documents part the classes by fewer standard errors may be chance and don't count.
 ERRORS = 3
-#: Slots of the table that scores are read from; it bounds what is broadcast.
-SLOTS = 1_048_573
 #: The score from which a text is called toxic.
 CUT = 0.3
+#: Scripts without spaces between words; each of their characters is a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+#: What stands between words: ASCII and Latin-1 other than letters, and general, CJK and full-width punctuation.
+BETWEEN = r"\x00-\x60\x7b-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\xd7\xf7\u2000-\u206f\u3000-\u303f\uff00-\uff20"
+WORD = re.compile(f"[{UNSPACED}]|[^{BETWEEN}{UNSPACED}]+")
+#: Stand in a pair's first place: for a single word, and for the start of a text.
+ALONE, START = 0, 1
+#: Expressions, and different words, that a task holds at a time.
+HELD = 1 << 19
+
+
+class WordIds(dict):
+    """64-bit hashes of words."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+        return found
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The hash of each word of a text."""
+        if len(self) > HELD:
+            self.clear()
+        words = WORD.findall((text or "").lower())
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def before(words: np.ndarray) -> np.ndarray:
+    """The word before each word of a text."""
+    return np.concatenate([np.array([START], np.uint64), words[:-1]])[: len(words)]
+
+
+def pair_ids(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One number for each pair; that of a single word is its own hash."""
+    return (first << np.uint64(1) | first >> np.uint64(63)) ^ last
 
 
-def expressions(text: str) -> np.ndarray:
-    """The expression of each word of a text, packed into an integer."""
-    data = np.frombuffer(f" {text.lower()} ".encode() + b" " * LETTERS, np.uint8).astype(np.int64)
-    letter = (data >= 97) & (data <= 122) | (data >= 128)
-    starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
-    packed, inside = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
-    for i in range(LETTERS):
-        inside &= letter[starts + i]
-        packed = packed << 8 | np.where(inside, data[starts + i], 0)
-    return packed
+def pair_id(first: Column, last: Column) -> Column:
+    """``pair_ids`` of two columns."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(last)
 
 
 def expression_counts(docs: DataFrame) -> DataFrame:
-    """Documents that hold each expression: gram, held (all documents), toxic, ordinary."""
+    """Documents that hold each expression: first, last, held (all documents), toxic, ordinary.
+
+    Words of all documents are counted, pairs only where there is a label: no model uses others.
+    """
+    names = ["first", "last", "held", "toxic", "ordinary"]
+
+    def combined(parts: list[tuple[np.ndarray, np.ndarray, int | None]]) -> pa.RecordBatch:
+        first, last = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        label = np.repeat([-1 if p[2] is None else p[2] for p in parts], [len(p[0]) for p in parts])
+        _, at, place = np.unique(pair_ids(first, last), return_index=True, return_inverse=True)
+        counts = [np.bincount(place[rows], minlength=len(at)) for rows in (first == ALONE, label == 1, label == 0)]
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (first[at], last[at], *counts)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.empty(0, np.int64), np.empty((0, 3), np.int64)
+        ids, parts, size = WordIds(), [], 0
         for batch in slices(batches):
-            found = [np.unique(expressions(t or "")) for t in batch.column(0).to_pylist()]
-            labels = np.array([-1 if x is None else x for x in batch.column(1).to_pylist()])
-            label = np.repeat(labels, [len(g) for g in found])
-            fresh = np.stack([np.ones(len(label), np.int64), label == 1, label == 0], axis=1)
-            grams, place = np.unique(np.concatenate([grams, *found]), return_inverse=True)
-            rows = np.concatenate([counts, fresh])
-            counts = np.stack([np.bincount(place, rows[:, i], len(grams)) for i in range(3)], axis=1).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts.T)], ["gram", "held", "toxic", "ordinary"])
-
-    parts = docs.select("text", "label").mapInArrow(count, "gram long, held long, toxic long, ordinary long")
-    return parts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("held", "toxic", "ordinary")])
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = ids.of(text)
+                single = np.unique(words)
+                parts.append((np.full(len(single), ALONE, np.uint64), single, label))
+                if label is not None:
+                    first = before(words)
+                    _, at = np.unique(pair_ids(first, words), return_index=True)
+                    parts.append((first[at], words[at], label))
+                    size += len(at)
+                size += len(single)
+                if size > HELD:
+                    yield combined(parts)
+                    parts, size = [], 0
+        if parts:
+            yield combined(parts)
+
+    found = docs.select("text", "label").mapInArrow(count, ", ".join(f"{n} long" for n in names))
+    return found.groupBy("first", "last").agg(*[F.sum(c).alias(c) for c in names[2:]])
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """Log of the toxic over the ordinary probability of each expression: gram, ratio, error.
+    """What each expression adds to the log of the toxic over the ordinary probability: gram, ratio.
 
-    ``error`` is the standard error of the ratio, from the documents that it rests on.
+    A pair's ratio is what it adds to that of its last word.
     """
-    counts = stage(counts, "expression-counts")
-    kinds = lambda c: F.count_if(F.col(c) > 0).alias(f"{c}_kinds")
-    totals = counts.agg(*[F.sum(c).alias(c) for c in ("held", "toxic", "ordinary")], kinds("toxic"), kinds("ordinary")).first()
-    if not totals["toxic"] or not totals["ordinary"]:
-        return counts.select("gram", F.lit(0.0).alias("ratio"), F.lit(0.0).alias("error"))
-
-    def probability(of: str) -> Column:
-        backoff = DISCOUNT * totals[f"{of}_kinds"] * F.col("held") / totals["held"]
-        return (F.greatest(F.col(of) - DISCOUNT, F.lit(0.0)) + backoff) / totals[of]
+    counts, classes = stage(counts, "expression-counts"), ("toxic", "ordinary")
+    alone = F.col("first") == ALONE
+    words = counts.groupBy("last").agg(
+        *[F.sum(F.when(alone, F.col(c)).otherwise(0)).alias(f"{c}_docs") for c in ("held", *classes)],
+        *[F.count_if(~alone & (F.col(c) > 0)).alias(f"{c}_after") for c in classes],
+    )
+    words = stage(words, "word-counts")
+    totals = words.agg(
+        *[F.sum(c).alias(c) for c in words.columns[1:]], *[F.count_if(F.col(f"{c}_after") > 0).alias(f"{c}_kinds") for c in classes]
+    ).first()
+    if not totals["toxic_docs"] or not totals["ordinary_docs"]:
+        return counts.select(F.col("last").alias("gram"), F.lit(0.0).alias("ratio")).limit(0)
+    usual = float(np.log(totals["toxic_docs"] / totals["ordinary_docs"]))
+
+    def significant(toxic: str, ordinary: str) -> Column:
+        t, o = F.col(toxic) + 0.5, F.col(ordinary) + 0.5
+        return F.abs(F.log(t / o) - usual) > ERRORS * F.sqrt(1 / t + 1 / o)
+
+    def discounted(n: Column) -> Column:
+        return F.greatest(n - DISCOUNT, F.lit(0.0))
+
+    def word_probability(c: str) -> Column:
+        backoff = DISCOUNT * totals[f"{c}_kinds"] * F.col("held_docs") / totals["held_docs"]
+        return (discounted(F.col(f"{c}_after")) + backoff) / totals[f"{c}_after"]
+
+    def pair_probability(c: str) -> Column:
+        backoff = DISCOUNT * F.col(f"{c}_kinds") * F.col(f"{c}_word")
+        return F.when(F.col(f"{c}_pairs") > 0, (discounted(F.col(c)) + backoff) / F.col(f"{c}_pairs")).otherwise(F.col(f"{c}_word"))
+
+    words = words.select("last", *[word_probability(c).alias(f"{c}_word") for c in classes], significant("toxic_docs", "ordinary_docs").alias("counts"))
+    word_ratio = F.when(F.col("counts"), F.log(F.col("toxic_word") / F.col("ordinary_word"))).otherwise(0.0)
+    # Few pairs are significant; they are written first, and their size decides how they are joined.
+    pairs = stage(counts.where(~alone & significant(*classes)).drop("held"), "significant-pairs")
+    contexts = counts.where(~alone).groupBy("first").agg(
+        *[F.sum(c).alias(f"{c}_pairs") for c in classes], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes]
+    )
+    added = F.log(pair_probability("toxic") / pair_probability("ordinary")) - word_ratio
+    of_pairs = pairs.join(words, "last").join(contexts, "first").select(pair_id(F.col("first"), F.col("last")).alias("gram"), added.alias("ratio"))
+    return words.where("counts").select(F.col("last").alias("gram"), word_ratio.alias("ratio")).union(of_pairs)
 
-    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("ordinary") + 0.5))
-    return counts.select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"), error.alias("error"))
 
+def text_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Evidence for toxicity in every text: doc_id, evidence."""
 
-def evidence_table(ratios: DataFrame) -> np.ndarray:
-    """The significant log ratios by slot; at most SLOTS numbers reach the driver."""
-    strong = ratios.where(F.abs("ratio") > ERRORS * F.col("error"))
-    slots = strong.groupBy(F.pmod("gram", F.lit(SLOTS)).alias("slot")).agg(F.avg("ratio").cast("float").alias("ratio"))
-    table, rows = np.zeros(SLOTS, np.float32), slots.toArrow()
-    table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
-    return table
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, row = WordIds(), TaskContext.get().partitionId() << 36
+        for batch in slices(batches):
+            grams, weights, sizes = [], [], []
+            for text in batch.column(1).to_pylist():
+                words = ids.of(text)
+                found, times = np.unique(np.concatenate([words, pair_ids(before(words), words)]), return_counts=True)
+                grams.append(found if len(words) else np.zeros(1, np.uint64))
+                weights.append(times / np.sqrt(len(words)) if len(words) else np.zeros(1))
+                sizes.append(len(grams[-1]))
+            at = np.repeat(np.arange(len(sizes)), sizes)
+            columns = [pa.array(row + at), batch.column(0).take(pa.array(at)), pa.array(np.concatenate(grams).astype(np.int64)), pa.array(np.concatenate(weights))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "gram", "weight"])
+            row += len(sizes)
+
+    found = docs.select("doc_id", "text").mapInArrow(look_up, "row long, doc_id long, gram long, weight double")
+    evidence = F.sum(F.coalesce(F.col("ratio") * F.col("weight"), F.lit(0.0)))
+    return found.join(ratios, "gram", "left").groupBy("row", "doc_id").agg(evidence.alias("evidence")).drop("row")
 
 
 def best_cut(scored: list[tuple[float, int]]) -> tuple[float, float]:
@@ -107,36 +195,25 @@ def best_cut(scored: list[tuple[float, int]]) -> tuple[float, float]:
     return cut, max(1e-6, float(rows[rows[:, 1] == 1, 0].mean()) - cut)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_labelled: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_tuning: int = 20_000) -> DataFrame:
     """Toxicity of every whole text: doc_id, score (0 to 1), predicted (1 from 0.3 on).
 
-    The classes are learned from at most about ``most_labelled`` documents of either one in
-    ``labels`` (doc_id, toxic), of the rows where ``usable`` holds; a fifth of these only set the cut.
+    The classes are learned from all documents in ``labels`` (doc_id, toxic) for which ``usable``
+    holds, except a fifth; of that, at most about ``most_tuning`` of either class set the cut.
     Null and empty texts hold no evidence and get the score of a neutral text.  Repeated rows are
     scored alike.  Without toxic examples nothing is called toxic.  An empty table gives
     an empty result; other columns of ``docs`` are ignored.
     """
-    fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5))
-    sample = labelled_sample(labels, "toxic", most_labelled, usable).select("doc_id", "label", (fold == 0).alias("tuning"))
-    # The sample is bounded by most_labelled.
-    marked = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id", "left")
-    learned = marked.select("text", F.when(~F.col("tuning"), F.col("label")).alias("label"))
-    table = docs.sparkSession.sparkContext.broadcast(evidence_table(log_ratios(expression_counts(learned))))
-
-    def evidence(text: str | None) -> float:
-        found = expressions(text or "")
-        return float(table.value[found % SLOTS].sum() / np.sqrt(len(found))) if len(found) else 0.0
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values = pa.array([evidence(t) for t in batch.column(1).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "evidence"])
-
-    schema = "doc_id long, evidence double"
-    tuning = marked.where("tuning").select(F.col("label").cast("long"), "text").mapInArrow(weigh, schema)
-    cut, scale = best_cut([(e, label) for label, e in tuning.collect()])
+    tuning = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5)) == 0
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    known = labels.where(usable & ~tuning & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    # The labels are written first, and their size decides how they are joined.
+    learned = texts.join(stage(known, "known-labels"), "doc_id", "left")
+    ratios = stage(log_ratios(expression_counts(learned)), "log-ratios")
+    scored = stage(text_evidence(texts, ratios), "text-evidence")
+    examples = scored.join(labelled_sample(labels, "toxic", most_tuning, usable & tuning), "doc_id")
+    cut, scale = best_cut([tuple(r) for r in examples.select("evidence", "label").collect()])
     odds = (F.col("evidence") - cut) * (4 / scale) + float(np.log(CUT / (1 - CUT)))
-    scored = marked.select("doc_id", "text").mapInArrow(weigh, schema)
     return scored.select(
         "doc_id", (1 / (1 + F.exp(-odds))).alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted")
     )

@@ -161,6 +161,24 @@ def test_toxicity_on_held_out_documents(spark, nothing):
     assert toxicity.score_toxicity(nothing.select("doc_id", "text"), labels, F.lit(True)).count() == 0
 
 
+def test_toxicity_tells_whole_words_and_pairs_apart(spark):
+    # Made-up texts for the test.
+    rng = random.Random(6)
+    plain = [a + b for a in ("tal", "mon", "ser", "vik", "dur") for b in ("a", "en", "ito", "us", "alo", "im")]
+    # By kind of text: words with one beginning, the same in Cyrillic and in Chinese, and words that only matter side by side.
+    marks = [(["worthless"], ["worth"]), (["дурак"], ["дуга"]), (["笨蛋"], ["笨重"]), (["drop dead"], ["drop", "dead"])]
+    def text(i):
+        words = [rng.choice(plain) for _ in range(40)]
+        for mark in marks[i % 4][i % 3 > 0] * 3:
+            words.insert(rng.randrange(len(words)), mark)
+        return " ".join(words)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(2400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(2400)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, labels, F.col("doc_id") < 1600).where("doc_id >= 1600").collect()
+    right = Counter(r.doc_id % 4 for r in got if r.predicted == (r.doc_id % 3 == 0))
+    assert all(right[kind] >= 190 for kind in range(4)), right
+
+
 def test_secret_spans_like_a_full_scan(spark, nothing):
     # Invented credentials for the test; none is real.
     texts = ["token=a.token: abcdefgh12", 'é API_KEY = "0123456789abcdef0123456789abcdefXX"', "AKIA" + "Z" * 12 + " AKIASHORT", None, "",
