@@ -9,7 +9,9 @@ SCALE = 1 << 30
 
 
 def labelled_sample(labels: DataFrame, label: str, most: int, use: Column | None = None) -> DataFrame:
-    """About ``most`` doc_ids of either class, or all where there are fewer: doc_id, label.
+    """About ``most`` doc_ids of either class, or all where there are fewer: doc_id, label, weight.
+
+    ``weight`` is how many rows of its class a sampled one stands for.
 
     Rows are chosen by a hash of their id, so reruns agree.  Rows without a label are left
     out; an id that is labelled twice gets the larger label.
@@ -20,4 +22,5 @@ def labelled_sample(labels: DataFrame, label: str, most: int, use: Column | None
     share = F.lit(0)
     for value, n in counts.items():
         share = F.when(F.col("label") == value, F.lit(int(SCALE * min(1.0, most / n)))).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(SCALE)) < share)
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(SCALE)) < share)
+    return chosen.withColumn("weight", F.lit(float(SCALE)) / share)

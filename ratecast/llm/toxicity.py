@@ -179,13 +179,17 @@ def text_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     return found.join(ratios, "gram", "left").groupBy("row", "doc_id").agg(evidence.alias("evidence")).drop("row")
 
 
-def best_cut(scored: list[tuple[float, int]]) -> tuple[float, float]:
-    """The evidence that gives the best F1 on labelled examples, and a scale for scores."""
-    rows = np.array(sorted(scored, reverse=True)).reshape(-1, 2)
+def best_cut(scored: list[tuple[float, int, float]]) -> tuple[float, float]:
+    """The evidence that gives the best F1 on labelled examples, and a scale for scores.
+
+    An example is its evidence, its label and how many documents it stands for, so that F1
+    refers to the natural ratio of the classes however they were sampled.
+    """
+    rows = np.array(sorted(scored, reverse=True)).reshape(-1, 3)
     if not (rows[:, 1] == 1).any():
         return 1.0, 1.0
-    hits = np.cumsum(rows[:, 1])
-    gain = 2 * hits / (np.arange(1, len(rows) + 1) + hits[-1])
+    hits = np.cumsum(rows[:, 1] * rows[:, 2])
+    gain = 2 * hits / (np.cumsum(rows[:, 2]) + hits[-1])
     gain[:-1][rows[:-1, 0] == rows[1:, 0]] = 0  # equal evidence can't be parted
     gain[rows[:, 0] <= 0] = 0  # evidence for an ordinary text never makes it toxic
     best = int(np.argmax(gain))
@@ -212,7 +216,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_tuni
     ratios = stage(log_ratios(expression_counts(learned)), "log-ratios")
     scored = stage(text_evidence(texts, ratios), "text-evidence")
     examples = scored.join(labelled_sample(labels, "toxic", most_tuning, usable & tuning), "doc_id")
-    cut, scale = best_cut([tuple(r) for r in examples.select("evidence", "label").collect()])
+    cut, scale = best_cut([tuple(r) for r in examples.select("evidence", "label", "weight").collect()])
     odds = (F.col("evidence") - cut) * (4 / scale) + float(np.log(CUT / (1 - CUT)))
     return scored.select(
         "doc_id", (1 / (1 + F.exp(-odds))).alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted")

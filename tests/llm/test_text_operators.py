@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.llm import exact_copies, mixing, near_copies, packing, preferences, quality, secret_scan, toxicity, url_filter
+from ratecast.llm.labelled import labelled_sample
 from ratecast.llm.token_counts import PieceCounter, count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,6 +180,17 @@ def test_toxicity_tells_whole_words_and_pairs_apart(spark):
     assert all(right[kind] >= 190 for kind in range(4)), right
 
 
+def test_toxicity_cut_keeps_the_natural_class_ratio(spark):
+    rng = random.Random(7)
+    toxic, ordinary = ([(rng.gauss(m, 1), c) for _ in range(n)] for m, c, n in ((2, 1, 500), (0, 0, 500)))
+    natural = [(e, c, 1.0) for e, c in toxic] + [(e, c, 1.0) for e, c in ordinary for _ in range(8)]
+    thinned = [(e, c, 1.0) for e, c in toxic] + [(e, c, 8.0) for e, c in ordinary]
+    assert toxicity.best_cut(thinned)[0] == pytest.approx(toxicity.best_cut(natural)[0])
+    labels = spark.createDataFrame([(i, int(i % 9 == 0)) for i in range(9000)], "doc_id long, toxic int")
+    total = {r.label: r.total for r in labelled_sample(labels, "toxic", 1000).groupBy("label").agg(F.sum("weight").alias("total")).collect()}
+    assert total == {0: pytest.approx(8000, rel=0.1), 1: pytest.approx(1000)}
+
+
 def test_secret_spans_like_a_full_scan(spark, nothing):
     # Invented credentials for the test; none is real.
     texts = ["token=a.token: abcdefgh12", 'é API_KEY = "0123456789abcdef0123456789abcdefXX"', "AKIA" + "Z" * 12 + " AKIASHORT", None, "",
