@@ -47,7 +47,8 @@ MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_login", r"[a-z]{2,8}://[^\x20\x09-\x0D/:@]{1,64}:[^\x20\x09-\x0D/@]{1,64}@"),
+    # A scheme is matched from its start only, which keeps the scan linear.
+    Rule("url_login", r"(?<![A-Za-z0-9+.-])[A-Za-z0-9+.-]+://[^\x20\x09-\x0D/:@]+:[^\x20\x09-\x0D/@]+@"),
 )
 #: Alternatives of a literal part that are followed before it is cut short.
 MAX_TEXTS = 64

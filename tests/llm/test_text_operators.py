@@ -206,6 +206,14 @@ def test_secret_spans_like_a_full_scan(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+def test_logins_in_urls_are_found_whole(spark):
+    # Invented credentials for the test; none is real.
+    logins = [f"https://user:{'aB3' * 100}@", "postgresql://me:pw@", "mongodb+srv://me:pw@", f"HTTP://{'u' * 90}:pw@"]
+    docs = spark.createDataFrame([(i, f"see <{login}host/x>") for i, login in enumerate(logins)], "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.stop) for s in r.spans if s.kind == "url_login"] for r in secret_scan.find_secrets(docs).collect()}
+    assert got == {i: [(5, 5 + len(login))] for i, login in enumerate(logins)}
+
+
 def test_trigram_queries():
     grams = lambda text: frozenset(text[i : i + 3] for i in range(len(text) - 2))
     assert secret_scan.trigram_query("(abcd|xyz)[0-9]+") == [{grams("abcd"), grams("xyz")}]
