@@ -9,8 +9,10 @@ into each other in the same way.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,24 +59,33 @@ class OpenSequences:
         return key, used
 
 
-def default_ranks() -> bytes:
-    """The rank file of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+class Ranks(NamedTuple):
+    """A tokenizer: the content of its rank file, and the ids of its special tokens."""
 
+    merges: bytes
+    special: dict[str, int]
 
-def encoder(ranks: bytes):
-    """The tokenizer of a rank file; special tokens in a text are ordinary text."""
+
+def default_ranks() -> Ranks:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as merges, open(f"{path}.json", encoding="utf-8") as described:
+        return Ranks(merges.read(), {t["content"]: t["id"] for t in json.load(described)["added_tokens"]})
+
+
+def encoder(ranks: Ranks):
+    """A function from a text to its ids; special tokens in a text get their own."""
     import tiktoken
 
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.merges.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=ranks.special)
+    return lambda text: encoding.encode(text, allowed_special="all")
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, open_sequences: int = OPEN) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: Ranks, size: int = 2048, open_sequences: int = OPEN) -> DataFrame:
     """Pieces of documents placed into sequences of at most ``size`` tokens.
 
-    ``ranks`` is the content of a tokenizer's rank file.  A document is its tokens and the
+    ``ranks`` is the tokenizer.  A document is its tokens and the
     end token 1.  It is cut only where it exceeds a sequence.  Returns doc_id, start, length,
     ids (32-bit little-endian, binary), doc_tokens, sequence_id and offset; the pieces of a
     sequence follow each other without gaps.  Null and empty texts give the end token alone.
@@ -84,7 +95,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, open_sequenc
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_ordinary
+        encode = encoder(shared.value)
         sequences = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 36)
         waiting: dict[int, list[tuple]] = {}  # pieces of open sequences
 

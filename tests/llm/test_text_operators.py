@@ -291,6 +291,8 @@ def test_packing_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    marked = [(900 + i, t, None, None, None, None) for i, t in enumerate(["a<|endoftext|>b", "<|endoftext|> <|endoftext|>\n", "<|endoftext|"])]
+    docs, rows = docs.union(docs.sparkSession.createDataFrame(marked, SCHEMA)), rows + marked
     got = packing.pack_documents(docs, packing.default_ranks(), size=512, open_sequences=4).collect()
     by_sequence, by_document = defaultdict(list), defaultdict(list)
     for r in got:
