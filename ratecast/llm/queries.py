@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import exact_copies, mixing, near_copies, packing, quality, secret_scan, toxicity, url_filter
+from ratecast.llm import exact_copies, minhash, mixing, near_copies, packing, quality, secret_scan, toxicity, url_filter
 from ratecast.llm import token_counts as tokens
 from ratecast.llm.common import table
 
@@ -30,6 +30,11 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_copies(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and its component of near duplicates."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned without the held-out quarter of the ids."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
