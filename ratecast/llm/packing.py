@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ from ratecast.llm.common import slices, stage
 END = np.array([1], "<u4").tobytes()
 #: How byte-level vocabularies of this family cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = re.compile(r"\s{100000}")
 #: Open sequences of a task, and open sequences that one task merges.
 OPEN, MERGED = 64, 4096
 
@@ -60,26 +63,38 @@ class OpenSequences:
 
 
 class Ranks(NamedTuple):
-    """A tokenizer: the content of its rank file, and the ids of its special tokens."""
+    """A tokenizer: the contents of its rank file and of its full description."""
 
     merges: bytes
-    special: dict[str, int]
+    described: str
 
 
 def default_ranks() -> Ranks:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     with open(f"{path}.tiktoken", "rb") as merges, open(f"{path}.json", encoding="utf-8") as described:
-        return Ranks(merges.read(), {t["content"]: t["id"] for t in json.load(described)["added_tokens"]})
+        return Ranks(merges.read(), described.read())
 
 
 def encoder(ranks: Ranks):
-    """A function from a text to its ids; special tokens in a text get their own."""
+    """A function from a text to its ids; special tokens in a text get their own.
+
+    The fast encoder can't cut very long runs of white space; texts with one go to the plain one.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.merges.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=ranks.special)
-    return lambda text: encoding.encode(text, allowed_special="all")
+    special = {t["content"]: t["id"] for t in json.loads(ranks.described)["added_tokens"]}
+    fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
+    plain = cache(lambda: Tokenizer.from_str(ranks.described))
+
+    def encode(text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            return plain().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def pack_documents(docs: DataFrame, ranks: Ranks, size: int = 2048, open_sequences: int = OPEN) -> DataFrame:

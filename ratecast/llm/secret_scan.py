@@ -10,6 +10,7 @@ mandatory trigram scan every document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -50,6 +51,8 @@ MORE_RULES = (
     # A scheme is matched from its start only, which keeps the scan linear.
     Rule("url_login", r"(?<![A-Za-z0-9+.-])[A-Za-z0-9+.-]+://[^\x20\x09-\x0D/:@]+:[^\x20\x09-\x0D/@]+@"),
 )
+#: Matches of a text that are located together.
+CHUNK = 512
 #: Alternatives of a literal part that are followed before it is cut short.
 MAX_TEXTS = 64
 
@@ -131,18 +134,33 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("all"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("part"),
     )
-    kind = f"struct<start:int,stop:int,rank:int,kind:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
-
-    def step(seen: Column, m: Column) -> Column:
-        begin = seen["at"] + m["gap"]
-        span = F.struct(
-            begin.alias("start"), (begin + m["all"]).alias("stop"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind")
-        ).cast(kind)
-        grown = F.when(m["part"] >= rule.least, F.array_append(seen["out"], span)).otherwise(seen["out"])
-        return F.struct((begin + F.coalesce(m["all"], F.lit(0))).alias("at"), grown.alias("out"))
-
-    return F.aggregate(lengths, start, step, lambda seen: seen["out"])
+    kind = "struct<start:int,stop:int,rank:int,kind:string>"
+
+    def grown(items: Column, first: Column, value: Callable[[Column, Column], Column], size: Callable[[Column], Column], item: str) -> Column:
+        """``value`` of each item and its place, which is ``first`` plus the sizes of those before it."""
+        start = F.struct(first.alias("at"), F.array().cast(f"array<{item}>").alias("out"))
+        step = lambda seen, m: F.struct((seen["at"] + size(m)).alias("at"), F.array_append(seen["out"], value(seen["at"], m)).alias("out"))
+        return F.aggregate(items, start, step, lambda seen: seen["out"])
+
+    def span(at: Column, m: Column) -> Column:
+        begin = at + m["gap"]
+        found = F.struct(begin.alias("start"), (begin + m["all"]).alias("stop"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"))
+        return F.when(m["part"] >= rule.least, found.cast(kind))
+
+    def located(matches: Column) -> Column:
+        # An array is copied for each item that it gets, so no more than CHUNK matches share one.
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / CHUNK)), lambda i: F.slice(matches, (i * CHUNK + 1).cast("int"), CHUNK))
+        return F.transform(F.array(chunks), spans_of)[0]
+
+    size = lambda m: m["gap"] + F.coalesce(m["all"], F.lit(0))
+    total = lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, m: n + size(m))
+
+    def spans_of(chunks: Column) -> Column:
+        starts = grown(chunks, F.lit(0), lambda at, _: at, total, "int")
+        return F.flatten(F.zip_with(chunks, starts, lambda chunk, at: F.array_compact(grown(chunk, at, span, size, kind))))
+
+    # One-element arrays name a value, so that it isn't computed again for each use.
+    return F.transform(F.array(lengths), located)[0]
 
 
 def _digest_text(spans: Column) -> Column:

@@ -1,15 +1,16 @@
 """Toxicity from two class-conditional Kneser-Ney models of words and word pairs.
 
 One model is fitted on toxic, one on ordinary documents; both count documents, not
-occurrences.  The probability of a word depends on the word before it.  What absolute
-discounting takes from the pairs of a class goes to single words, by how many different words
-they follow there; what it takes from those goes to a distribution that both models share:
-how many documents of the whole corpus hold each word.  So a word that is rare in the
-labelled documents looks alike to both models.
-
-The counts are a table that grows with the corpus.  A text's score adds up the log ratios of
-its expressions, found by a join, and is normalised by the root of its length, since that is
-how the noise of such a sum grows.
+occurrences.  The probability of a word depends on the word before it.  What discounting takes
+from the pairs of a class goes to the probability of their last word; what it takes from words
+goes to a distribution that both models share: how many documents of the whole corpus hold each word.
+
+The discount is a number of standard errors of the count that the lower model expects, and not the
+usual constant: rare expressions are so many that their chance differences would outweigh
+the few that tell the classes apart.  They fall back on the shared counts and look alike to both models.
+
+Labelled documents are a bounded sample, so the models fit into memory.  Every text is then
+scored where it is read: its evidence is the log-likelihood ratio of the two models for each word.
 """
 
 from __future__ import annotations
@@ -17,19 +18,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.common import slices, stage
 from ratecast.llm.labelled import labelled_sample
 
-DISCOUNT = 0.75
-#: Expressions whose documents part the classes by fewer standard errors may be chance and don't count.
-ERRORS = 3
+#: Standard errors of an expected count that are discounted.
+DISCOUNT = 4
 #: The score from which a text is called toxic.
 CUT = 0.3
 #: Scripts without spaces between words; each of their characters is a word.
@@ -39,7 +40,8 @@ BETWEEN = r"\x00-\x60\x7b-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\xd7\xf7\u2000-\u206f\u
 WORD = re.compile(f"[{UNSPACED}]|[^{BETWEEN}{UNSPACED}]+")
 #: Stand in a pair's first place: for a single word, and for the start of a text.
 ALONE, START = 0, 1
-#: Expressions, and different words, that a task holds at a time.
+CLASSES = {"toxic": 1, "ordinary": 0}
+#: Different words that a task remembers.
 HELD = 1 << 19
 
 
@@ -64,119 +66,111 @@ def before(words: np.ndarray) -> np.ndarray:
 
 
 def pair_ids(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """One number for each pair; that of a single word is its own hash."""
+    """One number for each pair."""
     return (first << np.uint64(1) | first >> np.uint64(63)) ^ last
 
 
-def pair_id(first: Column, last: Column) -> Column:
-    """``pair_ids`` of two columns."""
-    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(last)
+class Table(NamedTuple):
+    """Values by key; keys are sorted."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``keys`` stand, and whether they do."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
+
+
+class Models(NamedTuple):
+    """What each word, and each pair beyond its last word, adds to the log ratio of toxic over ordinary."""
+
+    words: Table
+    pairs: Table
+
+    def evidence(self, words: np.ndarray) -> float:
+        """The log ratio of a text for each word, given the hashes of its words."""
+        total = 0.0
+        for table, keys in ((self.words, words), (self.pairs, pair_ids(before(words), words))):
+            if len(table.keys) and len(keys):
+                at, known = table.places(keys)
+                total += float(table.values[at[known]].sum())
+        return total / max(1, len(words))
+
+
+def smoothed(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """A count whose difference from the expected one is discounted; never less than half of that."""
+    excess = count - expected
+    beyond = np.sign(excess) * np.maximum(np.abs(excess) - DISCOUNT * np.sqrt(expected + 0.1), 0)
+    return np.maximum(1.5 * expected + beyond, expected / 2)
 
 
 def expression_counts(docs: DataFrame) -> DataFrame:
-    """Documents that hold each expression: first, last, held (all documents), toxic, ordinary.
+    """Documents of each class that hold each word and each pair: first, last, toxic, ordinary.
 
-    Words of all documents are counted, pairs only where there is a label: no model uses others.
+    ``docs`` holds text and label.
     """
-    names = ["first", "last", "held", "toxic", "ordinary"]
 
-    def combined(parts: list[tuple[np.ndarray, np.ndarray, int | None]]) -> pa.RecordBatch:
-        first, last = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        label = np.repeat([-1 if p[2] is None else p[2] for p in parts], [len(p[0]) for p in parts])
-        _, at, place = np.unique(pair_ids(first, last), return_index=True, return_inverse=True)
-        counts = [np.bincount(place[rows], minlength=len(at)) for rows in (first == ALONE, label == 1, label == 0)]
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (first[at], last[at], *counts)], names)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, size = WordIds(), [], 0
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds()
         for batch in slices(batches):
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = ids.of(text)
-                single = np.unique(words)
-                parts.append((np.full(len(single), ALONE, np.uint64), single, label))
-                if label is not None:
-                    first = before(words)
-                    _, at = np.unique(pair_ids(first, words), return_index=True)
-                    parts.append((first[at], words[at], label))
-                    size += len(at)
-                size += len(single)
-                if size > HELD:
-                    yield combined(parts)
-                    parts, size = [], 0
-        if parts:
-            yield combined(parts)
-
-    found = docs.select("text", "label").mapInArrow(count, ", ".join(f"{n} long" for n in names))
-    return found.groupBy("first", "last").agg(*[F.sum(c).alias(c) for c in names[2:]])
-
-
-def log_ratios(counts: DataFrame) -> DataFrame:
-    """What each expression adds to the log of the toxic over the ordinary probability: gram, ratio.
-
-    A pair's ratio is what it adds to that of its last word.
-    """
-    counts, classes = stage(counts, "expression-counts"), ("toxic", "ordinary")
-    alone = F.col("first") == ALONE
-    words = counts.groupBy("last").agg(
-        *[F.sum(F.when(alone, F.col(c)).otherwise(0)).alias(f"{c}_docs") for c in ("held", *classes)],
-        *[F.count_if(~alone & (F.col(c) > 0)).alias(f"{c}_after") for c in classes],
-    )
-    words = stage(words, "word-counts")
-    totals = words.agg(
-        *[F.sum(c).alias(c) for c in words.columns[1:]], *[F.count_if(F.col(f"{c}_after") > 0).alias(f"{c}_kinds") for c in classes]
-    ).first()
-    if not totals["toxic_docs"] or not totals["ordinary_docs"]:
-        return counts.select(F.col("last").alias("gram"), F.lit(0.0).alias("ratio")).limit(0)
-    usual = float(np.log(totals["toxic_docs"] / totals["ordinary_docs"]))
-
-    def significant(toxic: str, ordinary: str) -> Column:
-        t, o = F.col(toxic) + 0.5, F.col(ordinary) + 0.5
-        return F.abs(F.log(t / o) - usual) > ERRORS * F.sqrt(1 / t + 1 / o)
-
-    def discounted(n: Column) -> Column:
-        return F.greatest(n - DISCOUNT, F.lit(0.0))
-
-    def word_probability(c: str) -> Column:
-        backoff = DISCOUNT * totals[f"{c}_kinds"] * F.col("held_docs") / totals["held_docs"]
-        return (discounted(F.col(f"{c}_after")) + backoff) / totals[f"{c}_after"]
-
-    def pair_probability(c: str) -> Column:
-        backoff = DISCOUNT * F.col(f"{c}_kinds") * F.col(f"{c}_word")
-        return F.when(F.col(f"{c}_pairs") > 0, (discounted(F.col(c)) + backoff) / F.col(f"{c}_pairs")).otherwise(F.col(f"{c}_word"))
-
-    words = words.select("last", *[word_probability(c).alias(f"{c}_word") for c in classes], significant("toxic_docs", "ordinary_docs").alias("counts"))
-    word_ratio = F.when(F.col("counts"), F.log(F.col("toxic_word") / F.col("ordinary_word"))).otherwise(0.0)
-    # Few pairs are significant; they are written first, and their size decides how they are joined.
-    pairs = stage(counts.where(~alone & significant(*classes)).drop("held"), "significant-pairs")
-    contexts = counts.where(~alone).groupBy("first").agg(
-        *[F.sum(c).alias(f"{c}_pairs") for c in classes], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes]
-    )
-    added = F.log(pair_probability("toxic") / pair_probability("ordinary")) - word_ratio
-    of_pairs = pairs.join(words, "last").join(contexts, "first").select(pair_id(F.col("first"), F.col("last")).alias("gram"), added.alias("ratio"))
-    return words.where("counts").select(F.col("last").alias("gram"), word_ratio.alias("ratio")).union(of_pairs)
-
-
-def text_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Evidence for toxicity in every text: doc_id, evidence."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, row = WordIds(), TaskContext.get().partitionId() << 36
-        for batch in slices(batches):
-            grams, weights, sizes = [], [], []
-            for text in batch.column(1).to_pylist():
-                words = ids.of(text)
-                found, times = np.unique(np.concatenate([words, pair_ids(before(words), words)]), return_counts=True)
-                grams.append(found if len(words) else np.zeros(1, np.uint64))
-                weights.append(times / np.sqrt(len(words)) if len(words) else np.zeros(1))
-                sizes.append(len(grams[-1]))
-            at = np.repeat(np.arange(len(sizes)), sizes)
-            columns = [pa.array(row + at), batch.column(0).take(pa.array(at)), pa.array(np.concatenate(grams).astype(np.int64)), pa.array(np.concatenate(weights))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "gram", "weight"])
-            row += len(sizes)
+                first, words = np.concatenate([np.full(len(words), ALONE, np.uint64), before(words)]), np.tile(words, 2)
+                at = np.unique(pair_ids(first, words), return_index=True)[1]
+                columns = first[at].view(np.int64), words[at].view(np.int64), np.full(len(at), label, np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "last", "label"])
+
+    found = docs.select("text", "label").mapInArrow(find, "first long, last long, label int")
+    return found.groupBy("first", "last").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
+
 
-    found = docs.select("doc_id", "text").mapInArrow(look_up, "row long, doc_id long, gram long, weight double")
-    evidence = F.sum(F.coalesce(F.col("ratio") * F.col("weight"), F.lit(0.0)))
-    return found.join(ratios, "gram", "left").groupBy("row", "doc_id").agg(evidence.alias("evidence")).drop("row")
+def corpus_counts(docs: DataFrame, words: Broadcast) -> np.ndarray:
+    """How many of all documents hold each of the sorted ``words``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, wanted = WordIds(), Table(words.value, words.value)
+        held = np.zeros(len(wanted.keys), np.int64)
+        for batch in slices(batches):
+            for text in batch.column(0).to_pylist():
+                at, known = wanted.places(ids.of(text))
+                held[np.unique(at[known])] += 1
+        place = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(held[place])], ["place", "held"])
+
+    held = np.zeros(len(words.value), np.int64)
+    found = docs.select("text").mapInArrow(count, "place long, held long").groupBy("place").agg(F.sum("held").alias("held")).toArrow()
+    held[found.column("place").to_numpy()] = found.column("held").to_numpy()
+    return held
+
+
+def sorted_table(keys: np.ndarray, values: np.ndarray) -> Table:
+    order = np.argsort(keys)
+    return Table(keys[order], values[order])
+
+
+def fit_models(learned: DataFrame, docs: DataFrame) -> Models | None:
+    """Models from the texts and labels of ``learned``, backed by all ``docs``; None without both classes."""
+    sizes = {r["label"]: r["count"] for r in learned.groupBy("label").count().collect()}
+    if set(sizes) != {0, 1}:
+        return None
+    counts = stage(expression_counts(learned), "expression-counts")
+    # Both tables are bounded by the sample.  A pair in one document can't exceed the discount.
+    words = counts.where(F.col("first") == ALONE).toArrow()
+    pairs = counts.where((F.col("first") != ALONE) & (F.col("toxic") + F.col("ordinary") > 1)).toArrow()
+    keys, order = np.unique(words.column("last").to_numpy().view(np.uint64), return_index=True)
+    share = corpus_counts(docs, docs.sparkSession.sparkContext.broadcast(keys)) / docs.count()
+    first, last = (pairs.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+    lead, word = np.minimum(np.searchsorted(keys, first), len(keys) - 1), np.searchsorted(keys, last)
+    found = {c: smoothed(words.column(c).to_numpy()[order], share * sizes[n]) / sizes[n] for c, n in CLASSES.items()}
+    # The pair is expected in a class as often as its words are there, independently.
+    expected = {c: np.where(first == START, 1, found[c][lead]) * found[c][word] * sizes[n] for c, n in CLASSES.items()}
+    seen = {c: pairs.column(c).to_numpy() for c in CLASSES}
+    scale = sum(seen.values()) / sum(expected.values())
+    gain = {c: np.log(smoothed(seen[c], expected[c] * scale) / (expected[c] * scale)) for c in CLASSES}
+    added = gain["toxic"] - gain["ordinary"]
+    own = added != 0
+    return Models(Table(keys, np.log(found["toxic"] / found["ordinary"])), sorted_table(pair_ids(first, last)[own], added[own]))
 
 
 def best_cut(scored: list[tuple[float, int, float]]) -> tuple[float, float]:
@@ -199,25 +193,34 @@ def best_cut(scored: list[tuple[float, int, float]]) -> tuple[float, float]:
     return cut, max(1e-6, float(rows[rows[:, 1] == 1, 0].mean()) - cut)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_tuning: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_labelled: int = 10_000) -> DataFrame:
     """Toxicity of every whole text: doc_id, score (0 to 1), predicted (1 from 0.3 on).
 
-    The classes are learned from all documents in ``labels`` (doc_id, toxic) for which ``usable``
-    holds, except a fifth; of that, at most about ``most_tuning`` of either class set the cut.
+    The models and the cut are fitted on about ``most_labelled`` documents of either class, or all
+    where there are fewer, in ``labels`` (doc_id, toxic) for which ``usable`` holds; a fifth of them sets the cut.
+    The counts that both models share cover all documents.
+
     Null and empty texts hold no evidence and get the score of a neutral text.  Repeated rows are
-    scored alike.  Without toxic examples nothing is called toxic.  An empty table gives
+    scored alike.  Without examples of both classes nothing is called toxic.  An empty table gives
     an empty result; other columns of ``docs`` are ignored.
     """
-    tuning = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5)) == 0
+    context = docs.sparkSession.sparkContext
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    known = labels.where(usable & ~tuning & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    # The labels are written first, and their size decides how they are joined.
-    learned = texts.join(stage(known, "known-labels"), "doc_id", "left")
-    ratios = stage(log_ratios(expression_counts(learned)), "log-ratios")
-    scored = stage(text_evidence(texts, ratios), "text-evidence")
-    examples = scored.join(labelled_sample(labels, "toxic", most_tuning, usable & tuning), "doc_id")
-    cut, scale = best_cut([tuple(r) for r in examples.select("evidence", "label", "weight").collect()])
+    tuning = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5)) == 0
+    sample = stage(labelled_sample(labels, "toxic", most_labelled, usable).withColumn("tuning", tuning), "labelled-sample")
+    # The sample is bounded by most_labelled.
+    known = stage(texts.join(F.broadcast(sample), "doc_id"), "labelled-texts")
+    models = context.broadcast(fit_models(known.where("not tuning"), texts))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds()
+        for batch in slices(batches):
+            found = [models.value.evidence(ids.of(t)) if models.value else 0.0 for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "evidence"])
+
+    evidence = lambda rows: rows.select("doc_id", "text").mapInArrow(score, "doc_id long, evidence double")
+    examples = evidence(known.where("tuning")).join(F.broadcast(sample), "doc_id").select("evidence", "label", "weight")
+    cut, scale = best_cut([tuple(r) for r in examples.collect()])
     odds = (F.col("evidence") - cut) * (4 / scale) + float(np.log(CUT / (1 - CUT)))
-    return scored.select(
-        "doc_id", (1 / (1 + F.exp(-odds))).alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted")
-    )
+    scored = evidence(texts).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
