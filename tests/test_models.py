@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ratecast.operators.scaling import fit_stats, scaled_array
@@ -48,6 +49,20 @@ def test_forest_shape(spark, small_dir):
     assert all(t.depth <= 5 and t.min_leaf_rows >= 10 and t.leaves >= 1 for t in trees)
 
 
+def test_forest_leaves_are_recounted_from_the_rows(spark, small_dir):
+    rows = tr.training_table(spark, small_dir)
+    stats = fit_stats(rows, tr.NAMES)
+    model = tr.classifier("small_forest", tr.RandomForestClassifier, numTrees=3, maxDepth=3, seed=1).fit(rows, stats).model
+    train = tr.with_vectors(rows, stats)
+    vectors = [r.vec.toArray() for r in train.select("vec").collect()]
+    for r in tr.tree_summaries(model, train).collect():
+        counts: dict[int, int] = {}
+        for v in vectors:
+            leaf = int(model.trees[r.tree].predictLeaf(Vectors.dense(v)))
+            counts[leaf] = counts.get(leaf, 0) + 1
+        assert (r.leaves, r.min_leaf_rows) == (len(counts), min(counts.values()))
+
+
 def test_bundle_roundtrip_and_missing_part(spark, small_dir, scratch_dir):
     b = sm.active_bundle(spark, small_dir)
     path = f"{scratch_dir}/bundle"
