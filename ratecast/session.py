@@ -57,19 +57,3 @@ def single_file_glob(path: str) -> str:
     character turns a file path into a glob that matches only that file.
     """
     return f"{path[:-1]}[{path[-1]}]"
-
-
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` (none when it is absent)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))

@@ -2,21 +2,21 @@
 
 * ``score_requests_stream``: stateless scoring into an append-only file sink,
   whose commit log gives exactly-once output across restarts.
-* ``prediction_metrics_stream``: class counts per (model, score) are merged
-  into a versioned state table each micro-batch, and the monitoring metrics
-  are recomputed from those counts, so late rows are never dropped.
-* ``merge_landings_stream`` / ``latest_forecast_stream``: landed quote lines
-  are merged into a versioned table of current versions; only the feeds a
-  batch touches are renumbered and re-featured, and only the parts of the
-  state that hold them are read and written.
+* ``prediction_metrics_stream``: Spark keeps the class counts per (model, score)
+  as a streaming aggregate without a watermark, so late rows are never dropped;
+  each micro-batch appends the monitoring metrics of these counts.
+* ``merge_landings_stream``: each micro-batch appends its quote lines to a plain
+  table, then numbers the feeds that it touched anew.
 
 Every job runs until the available input is processed (``availableNow``) and
-resumes from its checkpoint when started again.
+resumes from its checkpoint when started again.  A batch that is repeated after
+a crash gives the same result: see the functions.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ from ratecast.plans.scoring import ANSWER_COLUMNS, answer
 from ratecast.plans.stored_models import active_row, forecast, latest_feature_rows
 from ratecast.session import fresh_dir, single_file_glob
 from ratecast.sources.bundles import from_stored_row
-from ratecast.streaming.state import VersionedTable
 
 
 def _stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -84,6 +83,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 METRIC_COLUMNS = (
     "model_id", "n", "tn", "fp", "fn", "tp", "accuracy", "roc_auc", "precision", "recall", "f1",
 )
+METRIC_SCHEMA = ", ".join(f"{c} {'long' if i < 6 else 'double'}" for i, c in enumerate(METRIC_COLUMNS))
 
 
 def metrics_from_counts(counts: DataFrame) -> DataFrame:
@@ -95,35 +95,30 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
 def prediction_metrics_stream(
     spark: SparkSession, source: str, out_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Monitoring metrics over every prediction received so far; returns the latest."""
-    counts = VersionedTable(spark, os.path.join(out_dir, "counts"))
-    metrics = VersionedTable(spark, os.path.join(out_dir, "metrics"))
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        resolved = batch.where(F.col("rise_prob").isNotNull() & F.col("actual_rise").isNotNull())
-        delta = mx.score_counts(resolved.withColumn("label", F.col("actual_rise")), ["model_id"],
-                                "label", "rise_prob")
-        prev = counts.read_latest(before=epoch)
-        merged = delta if prev is None else prev.unionByName(delta)
-        total = merged.groupBy("model_id", "score").agg(
-            F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
-        )
-        written = counts.write(total, epoch)
-        metrics.write(metrics_from_counts(written), epoch)
+    """Monitoring metrics over every prediction received so far; returns the latest.
 
-    q = (
-        _stream(spark, source, max_files)
-        .writeStream.foreachBatch(merge)
+    ``metrics`` below ``out_dir`` holds one row per model and micro-batch, so it also shows
+    how the metrics moved.  A repeated batch adds equal rows under the same number.
+    """
+    metrics = os.path.join(out_dir, "metrics")
+    spark.createDataFrame([], f"{METRIC_SCHEMA}, batch long").write.mode("append").parquet(metrics)
+    resolved = _stream(spark, source, max_files).where("rise_prob is not null and actual_rise is not null")
+    counts = mx.score_counts(resolved, ["model_id"], "actual_rise", "rise_prob")
+
+    def write(total: DataFrame, batch: int) -> None:
+        total.persist()  # the streaming aggregate is run once per batch
+        metrics_from_counts(total).withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(metrics)
+        total.unpersist()
+
+    _run(
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
-    latest = metrics.read_latest()
-    if latest is None:
-        return spark.createDataFrame([], metrics_from_counts(
-            spark.createDataFrame([], "model_id long, score double, n0 long, n1 long")).schema)
-    return latest
+    latest = spark.read.parquet(metrics).groupBy("model_id").agg(F.max_by(F.struct(*METRIC_COLUMNS[1:]), "batch").alias("m"))
+    return latest.select("model_id", "m.*")
 
 
 def stream_prediction_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,83 +129,85 @@ def stream_prediction_metrics(spark: SparkSession, data_dir: str, out_dir: str |
 
 # --- merging landed quote lines ---------------------------------------------
 
-
-def _merge_current(prev: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New current versions and the feeds the batch touched."""
-    landed = batch.select(*pp.RAW_COLUMNS)
-    touched = landed.select("feed_id").distinct()
-    if prev is None:
-        return pp.current_versions(landed).select(*pp.RAW_COLUMNS), touched
-    affected_prev = prev.join(touched, "feed_id", "left_semi")
-    kept_prev = prev.join(touched, "feed_id", "left_anti")
-    redone = pp.current_versions(affected_prev.unionByName(landed)).select(*pp.RAW_COLUMNS)
-    return kept_prev.unionByName(redone), touched
+#: Landed lines are kept in folders by a hash of their feed, so that a batch reads only some of them.
+FEED_PARTS = 256
 
 
-def _replace_feeds(prev: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    if prev is None:
-        return fresh
-    return prev.join(touched, "feed_id", "left_anti").unionByName(fresh)
+def _append(rows: DataFrame, path: str, by: str) -> None:
+    # Rebalancing keeps the files of a folder few, but splits a folder that is large.
+    rows.hint("rebalance", F.col(by)).write.mode("append").partitionBy(by).parquet(path)
 
 
 def merge_landings_stream(
-    spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
-    with_forecast=None,
-) -> dict[str, VersionedTable]:
-    """Keep current versions, the processed table and the quarantine up to date.
+    spark: SparkSession, source: str, out_dir: str, max_files: int | None = None, bundle=None
+) -> dict[str, DataFrame]:
+    """The tables ``processed``, ``quarantine`` and, given a ``bundle``, ``forecast`` of all lines landed so far.
 
-    ``with_forecast``, when given, is a bundle whose next-direction forecasts
-    per feed are kept up to date as well.
-    """
-    tables = {
-        name: VersionedTable(spark, os.path.join(out_dir, name), key="feed_id")
-        for name in ("current", "processed", "quarantine", "forecast")
-    }
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        parts = tables["current"].parts_of(batch)
-
-        def replace(name: str, fresh: DataFrame) -> DataFrame:
-            earlier = tables[name].read_latest(before=epoch, parts=parts)
-            return tables[name].write(_replace_feeds(earlier, fresh, touched), epoch, parts)
-
-        merged, touched = _merge_current(tables["current"].read_latest(before=epoch, parts=parts), batch)
-        current = tables["current"].write(merged, epoch, parts)
-        touched_lines = current.join(touched, "feed_id", "left_semi")
-        numbered = pp.numbered_lines(touched_lines).drop(BUCKET)
-        processed = pp.processed_from_numbered(numbered)
-        quarantine = pp.quarantine_from_numbered(numbered)
-        new_processed = replace("processed", processed)
-        replace("quarantine", quarantine)
-        if with_forecast is not None:
-            series = new_processed.join(touched, "feed_id", "left_semi")
-            feats = ft.feature_rows(series, ft.DEFAULT_SPEC)
-            fresh = forecast(with_forecast, latest_feature_rows(feats, with_forecast.features))
-            replace("forecast", fresh)
+    A late line shifts the positions of all lines after it, so each micro-batch numbers the
+    feeds that it touched anew, from all their landed lines.  Below ``out_dir`` it appends to
 
-    q = (
+    * ``landed``: the lines as they came; those that a repeated batch adds again are copies,
+      which cleaning ignores;
+    * ``lines`` and ``forecast``: the touched feeds' numbered lines and forecasts, by batch run;
+    * ``feeds``: the touched feeds with the name of the run.  It is written last, and
+      readers take each feed from its newest run there, never from one that broke off.
+
+    Runs that are no feed's newest are history, and may be deleted while no job runs.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("landed", "lines", "forecast", "feeds")}
+    part = F.pmod(F.xxhash64("feed_id"), F.lit(FEED_PARTS)).cast("int")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return pp.numbered_lines(rows).drop(BUCKET, "n_copies")
+
+    def forecasts(lines: DataFrame) -> DataFrame:
+        series = ft.feature_rows(pp.processed_from_numbered(lines), ft.DEFAULT_SPEC)
+        return forecast(bundle, latest_feature_rows(series, bundle.features))
+
+    none = spark.read.parquet(source).select(*pp.RAW_COLUMNS).where("false")
+    schemas = {"landed": none.withColumn("part", part).schema, "lines": numbered(none).withColumn("run", F.lit("")).schema}
+    if bundle is not None:
+        schemas["forecast"] = forecasts(numbered(none)).withColumn("run", F.lit("")).schema
+    schemas["feeds"] = none.select("feed_id", F.lit("").alias("run")).schema
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.mode("append").parquet(paths[name])
+
+    def read(name: str) -> DataFrame:
+        return spark.read.schema(schemas[name]).parquet(paths[name])
+
+    def merge(batch: DataFrame, number: int) -> None:
+        run = f"batch-{number:012d}-{uuid.uuid4().hex[:12]}"
+        _append(batch.select(*pp.RAW_COLUMNS, part.alias("part")), paths["landed"], "part")
+        touched = batch.select("feed_id").distinct()
+        parts = [r[0] for r in touched.select(part).distinct().collect()]  # at most FEED_PARTS numbers
+        landed = read("landed").where(F.col("part").isin(parts)).drop("part").join(touched, "feed_id", "left_semi")
+        _append(numbered(landed).withColumn("run", F.lit(run)), paths["lines"], "run")
+        if bundle is not None:
+            lines = read("lines").where(F.col("run") == run).drop("run")
+            _append(forecasts(lines).withColumn("run", F.lit(run)), paths["forecast"], "run")
+        touched.withColumn("run", F.lit(run)).write.mode("append").parquet(paths["feeds"])
+
+    _run(
         _stream(spark, source, max_files)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
-    return tables
+    newest = read("feeds").groupBy("feed_id").agg(F.max("run").alias("run"))
+    latest = {n: read(n).join(newest, ["feed_id", "run"], "left_semi").drop("run") for n in schemas if n in ("lines", "forecast")}
+    lines = latest.pop("lines")
+    return {"processed": pp.processed_from_numbered(lines), "quarantine": pp.quarantine_from_numbered(lines), **latest}
 
 
 def merge_rate_landings_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The processed rate table maintained by a stream of landed quote lines."""
     out_dir = out_dir or fresh_dir(spark, "landing-stream")
-    tables = merge_landings_stream(spark, _table_source(data_dir, "rate_rows"), out_dir)
-    return tables["processed"].read_latest()
+    return merge_landings_stream(spark, _table_source(data_dir, "rate_rows"), out_dir)["processed"]
 
 
 def stream_latest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Next-direction forecasts per feed, updated as quote lines land."""
     bundle = from_stored_row(active_row(spark, data_dir))
     out_dir = out_dir or fresh_dir(spark, "forecast-stream")
-    tables = merge_landings_stream(
-        spark, _table_source(data_dir, "rate_rows"), out_dir, with_forecast=bundle
-    )
-    return tables["forecast"].read_latest()
+    return merge_landings_stream(spark, _table_source(data_dir, "rate_rows"), out_dir, bundle=bundle)["forecast"]

@@ -13,7 +13,6 @@ from ratecast.plans import scoring
 from ratecast.plans import stored_models as sm
 from ratecast.sources.bundles import from_stored_row
 from ratecast.streaming import jobs as st
-from ratecast.streaming.state import VersionedTable
 
 
 def _land(src: str, folder: str, pieces: int) -> list[str]:
@@ -40,6 +39,13 @@ def _reveal(folder: str, dest: str) -> None:
         os.rename(os.path.join(folder, name), os.path.join(dest, name))
 
 
+def _forget_last_commit(out: str) -> None:
+    """Leave the checkpoint as a crash does that comes after a batch's writes, before its commit."""
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    _hide([os.path.join(commits, n) for n in (last, f".{last}.crc")], os.path.join(out, "lost"))
+
+
 def test_metrics_stream_survives_restart(spark, odd_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     later = os.path.join(scratch_dir, "later")
@@ -47,6 +53,7 @@ def test_metrics_stream_survives_restart(spark, odd_dir, scratch_dir):
     _hide(parts[2:], later)
     out = os.path.join(scratch_dir, "out")
     st.prediction_metrics_stream(spark, landing, out, max_files=1)
+    _forget_last_commit(out)
     _reveal(later, landing)
     final = st.prediction_metrics_stream(spark, landing, out, max_files=1)
     assert rows_of_spark(final) == rows_of_spark(mo.metrics_by_model(spark, odd_dir))
@@ -59,13 +66,23 @@ def test_landing_stream_matches_batch(spark, odd_dir, scratch_dir):
     _hide(parts[1:], later)
     out = os.path.join(scratch_dir, "out")
     bundle = from_stored_row(sm.active_row(spark, odd_dir))
-    st.merge_landings_stream(spark, landing, out, max_files=1, with_forecast=bundle)
+    st.merge_landings_stream(spark, landing, out, max_files=1, bundle=bundle)
+    _forget_last_commit(out)
     _reveal(later, landing)
-    tables = st.merge_landings_stream(spark, landing, out, max_files=1, with_forecast=bundle)
-    assert rows_of_spark(tables["processed"].read_latest()) == rows_of_spark(pp.processed_rows(spark, odd_dir))
-    assert rows_of_spark(tables["forecast"].read_latest()) == rows_of_spark(
+    tables = st.merge_landings_stream(spark, landing, out, max_files=1, bundle=bundle)
+    assert rows_of_spark(tables["processed"]) == rows_of_spark(pp.processed_rows(spark, odd_dir))
+    assert rows_of_spark(tables["forecast"]) == rows_of_spark(
         sm.latest_forecast_by_feed(spark, odd_dir)
     )
+    dropped = pp.quarantine_from_numbered(pp.numbered_lines(spark.read.parquet(f"{odd_dir}/rate_rows.parquet")))
+    assert rows_of_spark(tables["quarantine"]) == rows_of_spark(dropped)
+
+
+def test_streams_without_rows(spark, odd_dir, scratch_dir):
+    for name in ("rate_rows", "prediction_log"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").where("false").write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert st.stream_prediction_metrics(spark, scratch_dir).count() == 0
+    assert st.merge_rate_landings_stream(spark, scratch_dir).count() == 0
 
 
 def test_answer_stream_answers_each_request_once(spark, odd_dir, scratch_dir):
@@ -80,27 +97,3 @@ def test_answer_stream_answers_each_request_once(spark, odd_dir, scratch_dir):
     final = st.score_requests_stream(spark, landing, bundle, out, max_files=1)
     batch = scoring.score_request_batch(spark, odd_dir, os.path.join(scratch_dir, "batch"))
     assert rows_of_spark(final) == rows_of_spark(batch)
-
-
-def test_state_rewrites_only_touched_parts(spark, scratch_dir):
-    def rows(*pairs):
-        return spark.createDataFrame(pairs, "feed_id long, v string")
-
-    def files():
-        return {os.path.join(d, f) for d, _, fs in os.walk(f"{scratch_dir}/data") for f in fs if f.startswith("part-")}
-
-    table = VersionedTable(spark, scratch_dir, key="feed_id", parts=8)
-    table.write(rows(*[(i, "a") for i in range(40)]), 0)
-    first = files()
-    one = rows((3, "b"))
-    parts = table.parts_of(one)
-    for epoch in (1, 2, 2):  # the last batch is run twice
-        old = table.read_latest(before=epoch, parts=parts).where("feed_id <> 3")
-        table.write(old.union(one), epoch, parts)
-    assert len(parts) == 1
-    assert {r.feed_id: r.v for r in table.read_latest().collect()} == {i: "b" if i == 3 else "a" for i in range(40)}
-    gone = first - files()
-    assert gone and all(f"_part={parts[0]}/" in f for f in gone)
-    assert table.read_latest(before=2).count() == 40  # still there for a restart
-    table.write(rows().where("false"), 3, parts)
-    assert table.read_latest(parts=parts).count() == 0 and table.read_latest().count() < 40
