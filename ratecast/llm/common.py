@@ -15,8 +15,8 @@ from ratecast.session import fresh_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
-#: Texts handled together in a Python worker, so that very long ones stay bounded.
-SLICE = 256
+#: Rows and bytes handled together in a Python worker; a single row may be longer.
+SLICE, SLICE_BYTES = 256, 1 << 25
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,10 +40,19 @@ def word_count(text: Column) -> Column:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of at most ``SLICE`` rows."""
+    """The rows of ``batches`` in pieces of at most ``SLICE`` rows and ``SLICE_BYTES`` bytes, or one row."""
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE):
-            yield batch.slice(start, SLICE)
+            yield from _halved(batch.slice(start, SLICE))
+
+
+def _halved(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    half = rows.num_rows // 2
+    if half and rows.nbytes > SLICE_BYTES:
+        yield from _halved(rows.slice(0, half))
+        yield from _halved(rows.slice(half))
+    else:
+        yield rows
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from ratecast.llm.common import slices, stage
 
 SHINGLE, SIMILARITY, RECALL = 5, 0.8, 0.999
-#: A group is split a third time above CROWD texts; comparisons take two blocks of BLOCK texts at most.
-DEPTH, CROWD, BLOCK = 3, 256, 1024
+#: A group is split a third time above CROWD texts.
+DEPTH, CROWD = 3, 256
+#: A comparison takes two blocks, each of about BLOCK texts and BLOCK_GRAMS shingles at most.
+BLOCK, BLOCK_GRAMS = 1024, 1 << 20
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
 REMEMBERED = 1_000_000
 
@@ -147,23 +149,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
-    """Tasks in which each text is compared: key, rep, leaves, tasks (run, leaf, low, high, block)."""
+    """Tasks in which each text is compared: key, rep, leaves, tasks (run, leaf, low, high, block).
+
+    ``n_grams`` of ``texts`` is the size of each set; it bounds what a task holds at a time.
+    """
     runs = F.arrays_zip(F.slice("paths", 1, RUNS).alias("two"), F.slice("paths", RUNS + 1, RUNS).alias("three"))
-    paths = texts.select("key", "rep", F.posexplode(runs).alias("run", "path")).select("key", "rep", "run", "path.*")
+    paths = texts.select("key", "rep", "n_grams", F.posexplode(runs).alias("run", "path")).select("key", "rep", "n_grams", "run", "path.*")
     crowded = paths.groupBy(F.col("two").alias("crowd")).count().where(F.col("count") > CROWD).select("crowd")
     placed = paths.join(crowded, F.col("two") == F.col("crowd"), "left").select(
-        "key", "rep", F.struct("run", F.when(F.col("crowd").isNull(), F.col("two")).otherwise(F.col("three")).alias("leaf")).alias("place")
+        "key", "rep", "n_grams", F.struct("run", F.when(F.col("crowd").isNull(), F.col("two")).otherwise(F.col("three")).alias("leaf")).alias("place")
     )
     leaves = F.transform(F.array_sort(F.collect_list("place")), lambda p: p["leaf"])
-    placed = stage(placed.groupBy("key", "rep").agg(leaves.alias("leaves")), "chosen-paths")
-    rows = placed.select("key", "rep", "leaves", F.posexplode("leaves").alias("run", "leaf"))
+    placed = stage(placed.groupBy("key", "rep", "n_grams").agg(leaves.alias("leaves")), "chosen-paths")
+    rows = placed.select("key", "rep", "n_grams", "leaves", F.posexplode("leaves").alias("run", "leaf"))
     # Groups that were together in an earlier run have nothing new to compare.
     bounds = [f(F.col("leaves")[i]).alias(f"{n}{i}") for i in range(RUNS - 1) for n, f in (("lo", F.min), ("hi", F.max))]
-    groups = rows.groupBy(F.col("leaf").alias("met")).agg(F.count("*").alias("n"), F.max("run").alias("at"), *bounds)
+    groups = rows.groupBy(F.col("leaf").alias("met")).agg(F.count("*").alias("n"), F.sum("n_grams").alias("size"), F.max("run").alias("at"), *bounds)
     together = F.lit(False)
     for i in range(RUNS - 1):
         together = together | ((F.col("at") > i) & (F.col(f"lo{i}") == F.col(f"hi{i}")))
-    groups = groups.where((F.col("n") > 1) & ~together).select("met", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.least(F.col("n"), F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("size") / BLOCK_GRAMS))).cast("int")
+    groups = groups.where((F.col("n") > 1) & ~together).select("met", blocks.alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     tasks = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -216,7 +222,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Texts without words, null and empty ones included, are never linked: each is a class of its
     own.  Repeated rows are copies of each other, and all marked if one is.  A null doc_id gives a
     class its class_id only if the class has no other.  An empty table gives an empty
-    result; other columns of ``docs`` are ignored.
+    result; other columns of ``docs`` are ignored.  Very long texts are compared whole, few at a time.
     """
     sets = stage(
         docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
@@ -225,7 +231,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "shingle-sets",
     )
     texts = stage(
-        sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), F.first("paths").alias("paths")),
+        sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), F.first("paths").alias("paths"), F.max(F.length("grams") / 4).cast("long").alias("n_grams")),
         "distinct-texts",
     )
     meetings = _meetings(texts).withColumnRenamed("key", "met_key")

@@ -9,10 +9,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.llm import exact_copies, mixing, near_copies, packing, preferences, quality, secret_scan, toxicity, url_filter
+from ratecast.llm import common, exact_copies, mixing, near_copies, packing, preferences, quality, secret_scan, toxicity, url_filter
 from ratecast.llm.labelled import labelled_sample
 from ratecast.llm.token_counts import PieceCounter, count_tokens
 
@@ -91,6 +92,14 @@ def test_mix_meets_each_budget(docs, rows, nothing):
     assert mixing.mix_sizes(nothing).count() == mixing.mix_documents(nothing).count() == 0
 
 
+def test_slices_hold_few_long_texts(monkeypatch):
+    monkeypatch.setattr(common, "SLICE_BYTES", 1000)
+    texts = ["x" * n for n in (5, 5000, 0, 10, 400, 700, 700, 3)] + ["y"] * 600
+    pieces = list(common.slices([pa.RecordBatch.from_pydict({"text": texts}), pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})]))
+    assert [t for p in pieces for t in p.column(0).to_pylist()] == texts
+    assert all(p.num_rows == 1 or (p.num_rows <= common.SLICE and p.nbytes <= 1000) for p in pieces)
+
+
 def test_near_copies_find_every_similar_pair(docs, rows, nothing, monkeypatch):
     sets = {}
     for r in rows:
@@ -105,8 +114,9 @@ def test_near_copies_find_every_similar_pair(docs, rows, nothing, monkeypatch):
                 root = {k: low if v == high else v for k, v in root.items()}
                 if sets[a] != sets[b]:
                     links[a].add(frozenset(sets[b])), links[b].add(frozenset(sets[a]))
-    for block in (1024, 2):  # small blocks compare one group in several tasks
+    for block, grams in ((1024, 1 << 20), (2, 1 << 20), (1024, 40)):  # small blocks compare one group in several tasks
         monkeypatch.setattr(near_copies, "BLOCK", block)
+        monkeypatch.setattr(near_copies, "BLOCK_GRAMS", grams)
         got = near_copies.near_copies(docs).collect()
         assert len(got) == len(rows)
         assert {r.doc_id: r.class_id for r in got} == root
