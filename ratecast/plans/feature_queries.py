@@ -18,7 +18,7 @@ from ratecast.operators.splits import (
     in_tail,
     ranked,
 )
-from ratecast.plans.preprocess import PROCESSED_COLUMNS, processed_rows
+from ratecast.plans.preprocess import PROCESSED_COLUMNS, RAW_COLUMNS, classify, current_versions, processed_rows
 from ratecast.session import fresh_dir, table
 
 SPEC = ft.DEFAULT_SPEC
@@ -170,9 +170,14 @@ def _stage_struct(stage: str, n_rows: Column, n_columns: int) -> Column:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of the raw, cleaned, featured, train and test tables."""
+    """Rows and columns of the raw, cleaned, featured, train and test tables.
+
+    Each current line knows how many raw rows it stands for, so one pass counts both.
+    """
     raw = table(spark, data_dir, "rate_rows")
-    cleaned = processed_rows(spark, data_dir)
+    line_counts = classify(current_versions(raw.select(*RAW_COLUMNS))).agg(
+        F.coalesce(F.sum("n_copies"), F.lit(0)).alias("raw"), F.count_if("kept").alias("cleaned")
+    )
     r = ranked_features(spark, data_dir).withColumn(
         "split", holdout_role(F.col(RANK), F.col(SIZE))
     )
@@ -183,22 +188,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_model = len(SPEC.feature_names) + 1
 
-    def one(df: DataFrame, stage: str, n_columns: int) -> DataFrame:
-        return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(stage).alias("stage"), "n_rows", F.lit(n_columns).cast("long").alias("n_columns")
-        )
-
-    split_rows = split_counts.select(
-        F.explode(
-            F.array(
-                _stage_struct("featured", F.col("featured"), len(FEATURE_COLUMNS)),
-                _stage_struct("train", F.col("train"), n_model),
-                _stage_struct("test", F.col("test"), n_model),
-            )
-        ).alias("s")
-    ).select("s.stage", "s.n_rows", "s.n_columns")
-    return (
-        one(raw, "raw", len(raw.columns))
-        .unionByName(one(cleaned, "cleaned", len(PROCESSED_COLUMNS)))
-        .unionByName(split_rows)
+    def stages(counts: DataFrame, n_columns: dict[str, int]) -> DataFrame:
+        rows = F.array(*[_stage_struct(name, F.col(name), n) for name, n in n_columns.items()])
+        return counts.select(F.explode(rows).alias("s")).select("s.*")
+
+    return stages(line_counts, {"raw": len(raw.columns), "cleaned": len(PROCESSED_COLUMNS)}).unionByName(
+        stages(split_counts, {"featured": len(FEATURE_COLUMNS), "train": n_model, "test": n_model})
     )
