@@ -159,14 +159,23 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_counts(pp.processed_rows(spark, data_dir), "departure_hour_bucket", DAY_PART_LEVELS)
 
 
+def clean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """feed_id, obs_ts and the three rates of every kept line, which need no line numbers."""
+    lines = pp.classify(pp.current_versions(_rows(spark, data_dir)))
+    return lines.where("kept").select("feed_id", "obs_ts", *pp.parsed_rates())
+
+
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each rate per feed."""
-    return describe_rates(pp.processed_rows(spark, data_dir))
+    rates = clean_rates(spark, data_dir).drop("obs_ts")
+    path = fresh_dir(spark, "clean-rates")  # read twice, for the moments and for the quartiles
+    rates.write.parquet(path)
+    return describe_rates(spark.read.schema(rates.schema).parquet(path))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of each rate per feed, rank error within 1% of the count."""
-    return approx_quantiles(pp.processed_rows(spark, data_dir), ["feed_id"], pp.RATES, 10_000)
+    return approx_quantiles(clean_rates(spark, data_dir), ["feed_id"], pp.RATES, 10_000)
 
 
 def write_series_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
