@@ -53,6 +53,41 @@ def range_bucket(df: DataFrame, order: Sequence[str], out: str = BUCKET) -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def bucket_offsets(
+    totals: DataFrame, keys: Sequence[str], measures: Mapping[str, str], bucket: str = BUCKET,
+    levels: int = 2, sums: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """What comes before each bucket: keys, bucket and ``_o_<measure>`` per measure.
+
+    ``totals`` holds the column that ``measures`` names per measure, summed by bucket.  With ``levels`` above 1
+    it is written first: it is small, and costly to find a second time.  ``levels`` and ``sums`` are
+    those of ``running_totals``.
+    """
+    keys = list(keys)
+    if levels > 1:
+        path = fresh_dir(totals.sparkSession, "bucket-totals")
+        totals.write.parquet(path)
+        totals = totals.sparkSession.read.parquet(path)
+        upper = f"{bucket}_up"
+        staged = totals.withColumn(upper, F.floor(F.col(bucket) / F.lit(OFFSET_FANOUT)).cast("long"))
+        summed = running_totals(
+            staged, keys, [F.col(bucket)], {f"_o_{n}": F.col(c) for n, c in measures.items()},
+            bucket=upper, inclusive=False, levels=levels - 1,
+        )
+        offsets = summed.select(*keys, bucket, *[F.col(f"_o_{n}") for n in measures])
+    else:
+        before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *keys,
+            bucket,
+            *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o_{n}") for n, c in measures.items()],
+        )
+    if sums:
+        whole = totals.groupBy(*keys).agg(*[F.sum(measures[n]).alias(c) for n, c in sums.items()])
+        offsets = offsets.join(whole, on=keys)
+    return offsets
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -91,24 +126,7 @@ def running_totals(
         )
     else:
         totals = totals.select(*keys, bucket, *[F.col(n).alias(mcols[n]) for n in measures])
-    if levels > 1:
-        upper = f"{bucket}_up"
-        staged = totals.withColumn(upper, F.floor(F.col(bucket) / F.lit(OFFSET_FANOUT)).cast("long"))
-        summed = running_totals(
-            staged, keys, [F.col(bucket)], {f"_o_{n}": F.col(mcols[n]) for n in measures},
-            bucket=upper, inclusive=False, levels=levels - 1,
-        )
-        offsets = summed.select(*keys, bucket, *[F.col(f"_o_{n}") for n in measures])
-    else:
-        before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *keys,
-            bucket,
-            *[F.coalesce(F.sum(mcols[n]).over(before), F.lit(0)).alias(f"_o_{n}") for n in measures],
-        )
-    if sums:
-        whole = totals.groupBy(*keys).agg(*[F.sum(mcols[n]).alias(c) for n, c in sums.items()])
-        offsets = offsets.join(whole, on=keys)
+    offsets = bucket_offsets(totals, keys, {n: mcols[n] for n in measures}, bucket, levels, sums)
     joined = tagged.join(offsets, on=[*keys, bucket], how="inner")
     end = Window.currentRow if inclusive else -1
     within = (

@@ -37,7 +37,7 @@ def feature_table(spark: SparkSession, data_dir: str, block_rows: int = ft.DEFAU
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table (replacing an earlier one) and return it as written."""
     out_dir = out_dir or fresh_dir(spark, "features")
-    feature_table(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    feature_table(spark, data_dir).write.mode("overwrite").parquet(out_dir, compression="zstd")
     return spark.read.parquet(out_dir)
 
 

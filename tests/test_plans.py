@@ -36,3 +36,9 @@ def test_processed_lines_shuffle_rows_once(spark, small_dir):
     wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(feed_id" in line
             and "usd_rub" in line]
     assert len(wide) <= 1
+
+
+def test_raw_lines_are_graded_once_for_the_offsets(spark, small_dir):
+    # The rows themselves are one scan; the offsets of their ranges are read as written.
+    plan = _plan(fq.feature_table(spark, small_dir))
+    assert sum("FileScan parquet" in line and "comment" in line for line in plan.split("Initial Plan")[-1].splitlines()) == 1
