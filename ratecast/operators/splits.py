@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.ordinals import dense_ordinal
+from ratecast.operators.ordinals import bucket_offsets, dense_ordinal
+from ratecast.session import fresh_dir
 
 RANK = "_rank"
 SIZE = "_n"
@@ -24,6 +25,19 @@ def ranked(df: DataFrame, keys: Sequence[str] = ("feed_id",), order: str = "pos"
     return dense_ordinal(df, list(keys), order, RANK, size=SIZE)
 
 
+def ranked_blocks(df: DataFrame, number: str, keys: Sequence[str] = ("feed_id",), block: str = "_block") -> DataFrame:
+    """As ``ranked``, for rows that know their 1-based ``number`` within their ``block`` of the series.
+
+    ``df`` should be a written table.  Only the counts of the blocks are shuffled, not the rows.
+    """
+    keys, spark = list(keys), df.sparkSession
+    counts = df.groupBy(*keys, block).agg(F.count(F.lit(1)).alias("rows"))
+    path = fresh_dir(spark, "block-offsets")
+    bucket_offsets(counts, keys, {"rows": "rows"}, block, sums={"rows": SIZE}).write.parquet(path)
+    placed = df.join(spark.read.parquet(path), [*keys, block])
+    return placed.withColumn(RANK, F.col("_o_rows") + F.col(number) - 1).drop("_o_rows", number, block)
+
+
 def holdout_role(rank: Column, n: Column, num: int = 4, den: int = 5) -> Column:
     """``train`` for the first ``floor(num/den n)`` rows, else ``test``."""
     cut = F.floor((n * num) / den)

@@ -16,7 +16,7 @@ from ratecast.operators.splits import (
     expanding_folds as fold_rows,
     holdout_role,
     in_tail,
-    ranked,
+    ranked_blocks,
 )
 from ratecast.plans.preprocess import PROCESSED_COLUMNS, RAW_COLUMNS, classify, current_versions, processed_rows
 from ratecast.session import fresh_dir, table
@@ -90,19 +90,17 @@ def trim_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("feed_id", "n_clean", F.coalesce("n_features", F.lit(0)).alias("n_features"))
 
 
-def staged_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written once to the shared folder and read back.
+def ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their rank by pos and the size of their feed.
 
-    Ranking and splitting read the feature rows several times (bucket totals,
-    feed sizes, the rows themselves); reading a written stage table avoids
-    recomputing the cleaning and windows for each pass and cuts the lineage.
+    The feature table is written once to the shared folder and read back, because the rows are read
+    several times, for the sizes of the blocks and by what follows.  The rows
+    are numbered within their blocks before they are written, so ranking doesn't shuffle them.
     """
-    return build_feature_table(spark, data_dir, fresh_dir(spark, "feature-stage"))
-
-
-def ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their rank by pos and the size of their feed."""
-    return ranked(staged_feature_table(spark, data_dir))
+    path = fresh_dir(spark, "feature-stage")
+    rows = ft.feature_rows(processed_rows(spark, data_dir), SPEC, number="_number")
+    rows.write.parquet(path, compression="zstd")
+    return ranked_blocks(spark.read.parquet(path), "_number")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_processed_lines_shuffle_rows_once(spark, small_dir):
     assert len(wide) <= 1
 
 
+def _shuffled(plan: str, column: str) -> bool:
+    """Whether any exchange of the plan passes on ``column``, as its output or in what it reads."""
+    return any("Exchange hashpartitioning" in line for line in plan.splitlines()) and column in plan.split("Exchange hashpartitioning", 1)[1]
+
+
+def test_ranking_does_not_shuffle_feature_rows(spark, small_dir):
+    assert not _shuffled(_plan(fq.ranked_features(spark, small_dir)), "USD_RUB_MA_7")
+
+
 def test_raw_lines_are_graded_once_for_the_offsets(spark, small_dir):
     # The rows themselves are one scan; the offsets of their ranges are read as written.
     plan = _plan(fq.feature_table(spark, small_dir))
