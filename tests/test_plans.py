@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ratecast.operators.grouped_logistic import with_group_values
 from ratecast.plans import feature_queries as fq
 from ratecast.plans import monitoring as mo
 from ratecast.plans import preprocess as pp
@@ -51,3 +52,10 @@ def test_raw_lines_are_graded_once_for_the_offsets(spark, small_dir):
     # The rows themselves are one scan; the offsets of their ranges are read as written.
     plan = _plan(fq.feature_table(spark, small_dir))
     assert sum("FileScan parquet" in line and "comment" in line for line in plan.split("Initial Plan")[-1].splitlines()) == 1
+
+
+def test_fits_of_all_training_sets_leave_the_rows_where_they_are(spark):
+    rows = spark.createDataFrame([(g, g, [1.0], 1) for g in range(3)], "group_id long, block long, z array<double>, label int")
+    values = spark.createDataFrame([(g, [0.0]) for g in range(3)], "group_id long, beta array<double>")
+    plan = _plan(with_group_values(rows, values))
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
