@@ -134,8 +134,7 @@ FEED_PARTS = 256
 
 
 def _append(rows: DataFrame, path: str, by: str) -> None:
-    # Rebalancing keeps the files of a folder few, but splits a folder that is large.
-    rows.hint("rebalance", F.col(by)).write.mode("append").partitionBy(by).parquet(path)
+    rows.write.mode("append").partitionBy(by).parquet(path, compression="zstd")
 
 
 def merge_landings_stream(
@@ -177,7 +176,8 @@ def merge_landings_stream(
 
     def merge(batch: DataFrame, number: int) -> None:
         run = f"batch-{number:012d}-{uuid.uuid4().hex[:12]}"
-        _append(batch.select(*pp.RAW_COLUMNS, part.alias("part")), paths["landed"], "part")
+        # Rebalancing keeps the files of a part few, but splits a part that is large.  A run is one folder and needs none.
+        _append(batch.select(*pp.RAW_COLUMNS, part.alias("part")).hint("rebalance", F.col("part")), paths["landed"], "part")
         touched = batch.select("feed_id").distinct()
         parts = [r[0] for r in touched.select(part).distinct().collect()]  # at most FEED_PARTS numbers
         landed = read("landed").where(F.col("part").isin(parts)).drop("part").join(touched, "feed_id", "left_semi")
