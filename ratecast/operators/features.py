@@ -126,17 +126,15 @@ def windowed(
     exprs_for,
     spec: FeatureSpec = DEFAULT_SPEC,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    keep_block: bool = False,
 ) -> DataFrame:
     """Add the window columns ``exprs_for(window)`` over blocked series.
 
-    ``df`` needs the key columns and a dense 0-based ``spec.order`` per series.  ``keep_block``
-    leaves the number of each row's block in ``_block``.
+    ``df`` needs the key columns and a dense 0-based ``spec.order`` per series.
     """
     staged = _with_halo(df, spec, block_rows)
     w = _window(spec, ("_block",))
     out = staged.withColumns(exprs_for(w))
-    return out.where(~F.col("_halo")).drop("_halo", *([] if keep_block else ["_block"]))
+    return out.where(~F.col("_halo")).drop("_halo", "_block")
 
 
 def all_feature_exprs(spec: FeatureSpec):
@@ -165,18 +163,13 @@ def feature_rows(
     spec: FeatureSpec = DEFAULT_SPEC,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     passthrough: tuple[str, ...] = ("seq", "date"),
-    number: str | None = None,
 ) -> DataFrame:
     """Label and features of every row, trimmed of rows with a missing or NaN feature.
 
     Returns keys, ``passthrough`` columns, the order column, the calendar
     columns, the values, the label and the derived columns, in that order.
-
-    ``number`` names a column for the 1-based place of a returned row within its block, which
-    ``_block`` numbers.  It is found where the windows are computed, without another shuffle.
     """
-    derived = windowed(series, all_feature_exprs(spec), spec, block_rows, keep_block=number is not None)
+    derived = windowed(series, all_feature_exprs(spec), spec, block_rows)
     kept = derived.where(complete_features(spec))
     head = [*spec.keys, *passthrough[:1], spec.order, *passthrough[1:], *spec.calendar]
-    places = ["_block", F.row_number().over(_window(spec, ("_block",))).alias(number)] if number else []
-    return kept.select(*head, *spec.values, spec.label, *spec.derived_names, *places)
+    return kept.select(*head, *spec.values, spec.label, *spec.derived_names)

@@ -6,19 +6,22 @@ feed with a third of all lines is processed by many tasks.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.functions.calendar import is_weekend_from_weekday, synthetic_date, weekday_from_pos
 from ratecast.operators import features as ft
+from ratecast.operators.chunks import CHUNK_WIDTH, ranked_chunk_features, write_chunks
 from ratecast.operators.splits import (
     RANK,
     SIZE,
     expanding_folds as fold_rows,
     holdout_role,
     in_tail,
-    ranked_blocks,
 )
-from ratecast.plans.preprocess import PROCESSED_COLUMNS, RAW_COLUMNS, classify, current_versions, processed_rows
+from ratecast.plans.preprocess import PROCESSED_COLUMNS, RAW_COLUMNS, classify, current_versions, kept_rates, processed_rows
 from ratecast.session import fresh_dir, table
 
 SPEC = ft.DEFAULT_SPEC
@@ -93,14 +96,15 @@ def trim_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their rank by pos and the size of their feed.
 
-    The feature table is written once to the shared folder and read back, because the rows are read
-    several times, for the sizes of the blocks and by what follows.  The rows
-    are numbered within their blocks before they are written, so ranking doesn't shuffle them.
+    They are read several times, so the rates of each feed are written once to the shared folder, in chunks.  Each
+    use derives its feature rows from these, without another shuffle.
     """
     path = fresh_dir(spark, "feature-stage")
-    rows = ft.feature_rows(processed_rows(spark, data_dir), SPEC, number="_number")
-    rows.write.parquet(path, compression="zstd")
-    return ranked_blocks(spark.read.parquet(path), "_number")
+    lines = kept_rates(table(spark, data_dir, "rate_rows"), CHUNK_WIDTH)
+    rows = ranked_chunk_features(write_chunks(lines, os.path.join(path, "chunks"), SPEC), path, SPEC)
+    weekday = weekday_from_pos(F.col("pos"))
+    calendar = {"date": synthetic_date(F.col("pos")), "day_of_week": weekday, "is_weekend": is_weekend_from_weekday(weekday)}
+    return rows.withColumns(calendar).select(*FEATURE_COLUMNS, SIZE, RANK)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
