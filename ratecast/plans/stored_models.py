@@ -155,12 +155,14 @@ def _pooled_finite(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model on the same pooled holdout and folds, without refitting."""
     rows = model_rows(spark, data_dir)
+    usable = [r for r in rows if all(f in FEATURE_COLUMNS for f in r.features)]
+    # The inputs are many times as wide as the scores, so only these are written.
     stage = fresh_dir(spark, "compare")
-    _pooled_finite(spark, data_dir).select(
-        "split", "test_fold", *FEATURE_COLUMNS
-    ).write.mode("overwrite").parquet(stage)
+    scores = [from_stored_row(r).linear().alias(f"lin_{r.model_id}") for r in usable]
+    _pooled_finite(spark, data_dir).select("split", "test_fold", F.col(SPEC.label).alias("label"), *scores).write.parquet(
+        stage, compression="zstd"
+    )
     base = spark.read.parquet(stage)
-    usable = [r for r in rows if all(f in FEATURE_COLUMNS for f in r.features)]
     sizes = base.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("train_size"),
         F.count_if(F.col("split") == "test").alias("test_size"),
@@ -170,13 +172,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id long, model_name string, n_features long",
     )
     if usable:
-        probs = [
-            F.struct(F.lit(r.model_id).alias("model_id"), from_stored_row(r).linear().alias("lin"))
-            for r in usable
-        ]
-        long = base.select(
-            "split", "test_fold", F.col(SPEC.label).alias("label"), F.explode(F.array(*probs)).alias("m")
-        ).select(
+        lins = [F.struct(F.lit(r.model_id).alias("model_id"), F.col(f"lin_{r.model_id}").alias("lin")) for r in usable]
+        long = base.select("split", "test_fold", "label", F.explode(F.array(*lins)).alias("m")).select(
             "split", "test_fold", "label", "m.model_id",
             (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m.lin")))).alias("score"),
         ).withColumn("prediction", mx.predicted_class(F.col("score")))

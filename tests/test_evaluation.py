@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ratecast.operators import metrics as mx
+from ratecast.plans import stored_models as sm
+from ratecast.plans.feature_queries import FEATURE_COLUMNS
 
 
 def test_auc_stores_no_scores(spark, monkeypatch):
@@ -18,3 +20,10 @@ def test_auc_stores_no_scores(spark, monkeypatch):
     assert got[1].roc_auc == pytest.approx(won / (2 * sum(n0) * sum(n1)), rel=1e-12)
     assert (got[2].n0, got[2].n1, got[2].roc_auc) == (3, 0, None)
     assert not stored
+
+
+def test_comparison_stores_scores_and_no_inputs(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sm, "fresh_dir", lambda _, label: f"{scratch_dir}/{label}")
+    usable = [r for r in sm.model_rows(spark, small_dir) if set(r.features) <= set(FEATURE_COLUMNS)]
+    sm.compare_models(spark, small_dir)
+    assert len(spark.read.parquet(f"{scratch_dir}/compare").columns) == 3 + len(usable)
