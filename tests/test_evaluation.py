@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratecast.operators import metrics as mx
 from ratecast.plans import stored_models as sm
+from ratecast.plans import trained_models as td
+from ratecast.plans import training as tr
 from ratecast.plans.feature_queries import FEATURE_COLUMNS
 
 
@@ -27,3 +30,15 @@ def test_comparison_stores_scores_and_no_inputs(spark, small_dir, scratch_dir, m
     usable = [r for r in sm.model_rows(spark, small_dir) if set(r.features) <= set(FEATURE_COLUMNS)]
     sm.compare_models(spark, small_dir)
     assert len(spark.read.parquet(f"{scratch_dir}/compare").columns) == 3 + len(usable)
+
+
+def test_trained_model_is_evaluated_on_the_rows_that_training_left(spark, small_dir, scratch_dir, monkeypatch):
+    rows = tr.training_table(spark, small_dir, f"{scratch_dir}/training")
+    train = rows.where("split = 'train'")
+    bundle = tr.LOGISTIC_REGRESSION.fit(train, tr.fit_stats(train, tr.NAMES))
+    monkeypatch.setattr(td, "_trained", lambda *_: ("logistic_regression", bundle))
+    monkeypatch.setattr(td, "ranked_features", lambda *_: pytest.fail("features are derived again"), raising=False)
+    got = td.evaluate_trained_model(spark, small_dir, out_dir=scratch_dir).first()
+    tail = tr.score(bundle, rows.where(F.col("rank") >= F.col("n") - F.floor(F.col("n") / 5))).select("label", "prediction").collect()
+    assert got.test_set_size == len(tail)
+    assert got.metrics.accuracy == pytest.approx(sum(r.label == r.prediction for r in tail) / len(tail))
